@@ -4,9 +4,13 @@ An advertiser is active when its id equals, exactly, a non-null value of the act
 list; repeated list entries add nothing and case or white-space variants match
 nothing.  The list is a current snapshot applied to all dates alike.
 
-The filter is a left-semi join, so list repeats never multiply log rows.  The list is
-broadcast only after its size has been checked (:func:`bounded_broadcast`); beyond the
-bound the join falls back to a shuffled semi-join planned by Catalyst.
+The filter is a left-semi join, so list repeats never multiply log rows and the list
+needs no de-duplication first.  No broadcast hint is given: Catalyst broadcasts the
+list when its size estimate (from the stored file sizes) is within
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffled semi-join, and
+adaptive execution re-checks the decision with the measured size at run time.
+:func:`bounded_broadcast` is the explicit alternative for sides without file
+statistics; it counts at most ``max_rows + 1`` rows before hinting.
 """
 
 from __future__ import annotations
@@ -46,5 +50,5 @@ def drop_active(log: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def active_side(advertiser_ids: DataFrame) -> DataFrame:
-    """The active id set, broadcast when its size is within the checked bound."""
-    return bounded_broadcast(active_ids(advertiser_ids))
+    """The non-null active ids as the build side of a semi or anti join (repeats allowed)."""
+    return advertiser_ids.where(F.col("advertiser_id").isNotNull()).select("advertiser_id")

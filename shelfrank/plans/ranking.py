@@ -278,7 +278,7 @@ def daily_rankings_job(spark: SparkSession, data_dir: str, ds=params.DS) -> Data
     root = run_folder(spark, "daily")
     return daily_run(
         spark,
-        Inputs(spark, data_dir),
+        Inputs(spark, data_dir, checked=True),
         ds,
         out_root=root,
         history_root=f"{root}/history",
@@ -289,4 +289,4 @@ def daily_rankings_job(spark: SparkSession, data_dir: str, ds=params.DS) -> Data
 
 def filter_active_logs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the filtered logs into a fresh run folder and return them."""
-    return filter_active_logs_job(spark, Inputs(spark, data_dir), run_folder(spark, "filtered"))
+    return filter_active_logs_job(spark, Inputs(spark, data_dir, checked=True), run_folder(spark, "filtered"))

@@ -43,10 +43,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table ``<data_dir>/<name>.parquet`` and check its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, checked: bool = False) -> DataFrame:
+    """Read one input table ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    With ``checked`` the stored schema is read from the file footers and compared with
+    the declared one first, failing on any difference; without it the declared schema
+    is imposed on the scan (a column of another type then fails the scan).
+    """
     declared = schemas.INPUT_SCHEMAS[name]
-    return check_schema(spark.read.parquet(table_path(data_dir, name)), declared, name)
+    path = table_path(data_dir, name)
+    if checked:
+        return check_schema(spark.read.parquet(path), declared, name)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -92,18 +100,19 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    checked: bool = False
 
     def advertiser_ids(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "advertiser_ids")
+        return read_table(self.spark, self.data_dir, "advertiser_ids", self.checked)
 
     def catalogs(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "catalogs")
+        return read_table(self.spark, self.data_dir, "catalogs", self.checked)
 
     def product_views(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "product_views")
+        return read_table(self.spark, self.data_dir, "product_views", self.checked)
 
     def ads_views(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "ads_views")
+        return read_table(self.spark, self.data_dir, "ads_views", self.checked)
 
     def reco_history(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "reco_history")
+        return read_table(self.spark, self.data_dir, "reco_history", self.checked)
