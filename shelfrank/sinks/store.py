@@ -23,6 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from shelfrank import schemas
 
@@ -43,23 +44,28 @@ def replace_partitions(
 ) -> None:
     """Make ``root`` hold exactly ``df``'s rows in each of the ``expected`` partitions.
 
-    Partitions with rows are swapped in by one dynamic-overwrite job; expected
-    partitions that end up without rows are overwritten with an empty file set.
+    ``df`` (a day's rankings, small next to the logs) is persisted so the partition
+    list and the write read the same rows; recomputing it after an executor loss gives
+    the same rows because rankings break every tie.  Partitions with rows are swapped
+    in by one dynamic-overwrite job; expected partitions without rows are overwritten
+    with an empty file set.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(root)
-    )
     spark = df.sparkSession
-    expected = list(expected)
-    stored = read_partitioned(spark, root, file_schema, partition_cols).select(*partition_cols)
-    if "date" in partition_cols:
-        stored = stored.where(F.col("date").isin(sorted({k["date"] for k in expected})))
-    present = {tuple(str(r[c]) for c in partition_cols) for r in stored.distinct().collect()}
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        produced = {
+            tuple(str(r[c]) for c in partition_cols) for r in df.select(*partition_cols).distinct().collect()
+        }
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(root)
+        )
+    finally:
+        df.unpersist()
     for keys in expected:
-        if tuple(str(keys[c]) for c in partition_cols) not in present:
+        if tuple(str(keys[c]) for c in partition_cols) not in produced:
             spark.createDataFrame([], file_schema).write.mode("overwrite").parquet(_partition_path(root, keys))
 
 
