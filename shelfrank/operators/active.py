@@ -9,8 +9,6 @@ needs no de-duplication first.  No broadcast hint is given: Catalyst broadcasts
 list when its size estimate (from the stored file sizes) is within
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffled semi-join, and
 adaptive execution re-checks the decision with the measured size at run time.
-:func:`bounded_broadcast` is the explicit alternative for sides without file
-statistics; it counts at most ``max_rows + 1`` rows before hinting.
 """
 
 from __future__ import annotations
@@ -18,22 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every executor.  Ids are
-# short strings, so two million rows stay well under 100 MB of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else return it as is.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the bound
-    is exceeded, so it stays cheap even when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def active_ids(advertiser_ids: DataFrame) -> DataFrame:
     """Distinct non-null ids of the active list, one column ``advertiser_id``."""
     return advertiser_ids.where(F.col("advertiser_id").isNotNull()).select("advertiser_id").distinct()

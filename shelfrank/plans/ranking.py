@@ -204,10 +204,10 @@ def daily_run(
     """The whole daily run for scheduler date ``ds`` (text ``YYYY-MM-DD``).
 
     1. validate ``ds`` (a bad date fails before anything is written);
-    2. write the filtered logs, partitioned by date;
-    3. rank both models for R = ds + 1 from the filtered logs (only the window's date
-       partitions are read) and write each model's ranking for R, replacing earlier
-       output for R;
+    2. write the filtered logs;
+    3. rank both models for R = ds + 1 from the filtered logs (the window's date range
+       is pushed to the Parquet scan) and write each model's ranking for R, replacing
+       earlier output for R;
     4. publish both rankings to the history store in one write job, replacing the
        date, so a rerun for the same ``ds`` leaves one copy of R.
 

@@ -2,7 +2,7 @@
 
 Layouts (Hive-style partition folders, so readers prune by model and date):
 
-* filtered logs:  ``<root>/<log>/date=<d>/``
+* filtered logs:  ``<root>/<log>/``  sorted by date within each file
 * daily rankings: ``<root>/model=<m>/date=<d>/``  columns advertiser_id, product_id, rank
 * history store:  ``<root>/model=<m>/date=<d>/``  columns advertiser_id, product_reco,
   rank (DOUBLE, as loaded), load_id, loaded_at
@@ -44,14 +44,15 @@ def replace_partitions(
 ) -> None:
     """Make ``root`` hold exactly ``df``'s rows in each of the ``expected`` partitions.
 
-    ``df`` (a day's rankings, small next to the logs) is persisted so the partition
-    list and the write read the same rows; recomputing it after an executor loss gives
+    ``df`` (rankings: at most k rows per advertiser and date, small next to the logs)
+    is clustered by the partition columns, so each partition is written by one task as
+    one file, and persisted so the partition list and the write read the same rows; recomputing it after an executor loss gives
     the same rows because rankings break every tie.  Partitions with rows are swapped
     in by one dynamic-overwrite job; expected partitions without rows are overwritten
     with an empty file set.
     """
     spark = df.sparkSession
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.repartition(*partition_cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         produced = {
             tuple(str(r[c]) for c in partition_cols) for r in df.select(*partition_cols).distinct().collect()
@@ -84,16 +85,20 @@ def read_partitioned(
 
 
 def write_filtered_log(df: DataFrame, root: str, log: str) -> str:
-    """Replace the filtered log ``<root>/<log>`` with ``df``, partitioned by date."""
+    """Replace the filtered log ``<root>/<log>`` with ``df``.
+
+    Each task sorts its rows by date before writing (no shuffle), so every Parquet
+    row group covers a narrow date range and a window read skips the others through
+    the pushed-down date filter.  Partitioning the folder by date would instead make
+    every task write one small file per date it sees, late rows included.
+    """
     path = f"{root.rstrip('/')}/{log}"
-    df.write.mode("overwrite").partitionBy("date").parquet(path)
+    df.sortWithinPartitions("date").write.mode("overwrite").parquet(path)
     return path
 
 
 def read_filtered_log(spark: SparkSession, root: str, log: str, declared: StructType) -> DataFrame:
-    path = f"{root.rstrip('/')}/{log}"
-    file_schema = StructType([f for f in declared.fields if f.name != "date"])
-    return read_partitioned(spark, path, file_schema, ["date"]).select(*declared.fieldNames())
+    return spark.read.schema(declared).parquet(f"{root.rstrip('/')}/{log}")
 
 
 # ---------------------------------------------------------------- daily rankings
