@@ -84,6 +84,19 @@ SELECT model, position::INTEGER AS position, product_reco, count FROM (
 ) WHERE position <= {{n}}
 """
 
+STATS_SUMMARY_SQL = f"""
+WITH total AS ({ACTIVE_ADVERTISER_COUNT_SQL}),
+varied AS ({MOST_VARIED_ADVERTISERS_SQL}),
+freq AS ({TOP_PRODUCTS_BY_FREQUENCY_SQL})
+SELECT (SELECT total_advertisers FROM total) AS total_advertisers,
+  coalesce((SELECT list({{{{'advertiser_id': advertiser_id, 'unique_recos': unique_recos}}}} ORDER BY position)
+            FROM varied), []) AS most_varied,
+  coalesce((SELECT list({{{{'product_reco': product_reco, 'count': count}}}} ORDER BY position)
+            FROM freq WHERE model = 'top_product'), []) AS top_5_top_product,
+  coalesce((SELECT list({{{{'product_reco': product_reco, 'count': count}}}} ORDER BY position)
+            FROM freq WHERE model = 'top_ctr'), []) AS top_5_top_ctr
+"""
+
 HISTORY_ALL_ADVERTISERS_SQL = f"""
 SELECT model, advertiser_id, date, product_reco, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY model, advertiser_id ORDER BY date DESC, rank) AS n

@@ -17,6 +17,7 @@ CASES = [
     ("active_advertiser_count_query", P, serving.ACTIVE_ADVERTISER_COUNT_SQL),
     ("most_varied_advertisers_query", P, serving.MOST_VARIED_ADVERTISERS_SQL),
     ("top_products_by_frequency_query", P, serving.TOP_PRODUCTS_BY_FREQUENCY_SQL),
+    ("stats_summary_query", P, serving.STATS_SUMMARY_SQL),
     ("history_for_advertiser_query", P, serving.HISTORY_FOR_ADVERTISER_SQL),
     ("history_all_advertisers_query", P, serving.HISTORY_ALL_ADVERTISERS_SQL),
     ("history_response_query", P, serving.HISTORY_RESPONSE_SQL),
