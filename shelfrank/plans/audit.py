@@ -19,7 +19,7 @@ from shelfrank.plans.serving import CURRENT_HISTORY_SQL
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 HISTORY_LATEST_LOADS_SQL = CURRENT_HISTORY_SQL
 

@@ -31,7 +31,7 @@ from shelfrank.sinks import store
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 # {arrival} is TRUE for rankings over all rows, or a condition keeping rows that
 # arrived before the run of d.reco_date started.
 

@@ -17,7 +17,7 @@ from shelfrank.sources import synthetic
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 ALL_ADVERTISERS_SQL = """
 SELECT advertiser_id, true AS active FROM advertiser_ids

@@ -27,7 +27,7 @@ from shelfrank.sinks import store
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 APPEND_RANKINGS_TO_HISTORY_SQL = f"""
 SELECT model, advertiser_id, date, product_reco, rank, load_id, loaded_at FROM reco_history

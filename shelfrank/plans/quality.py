@@ -1,4 +1,4 @@
-"""Traffic reports and data-quality checks on the raw logs and reference tables.
+"""Traffic reports and data-quality checks on the raw logs, the active list and the catalogs.
 
 Both logs are read through one unified shape (log, advertiser_id, product_id, type,
 date, received_at) so a report over both is one scan per log and one aggregation.
@@ -34,7 +34,7 @@ from shelfrank.sources.tables import Inputs
 PRODUCT_VIEWS = "product_views"
 ADS_VIEWS = "ads_views"
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 BOTH_LOGS_SQL = """(
   SELECT 'product_views' AS log, advertiser_id, product_id, NULL::VARCHAR AS type, date, received_at FROM product_views

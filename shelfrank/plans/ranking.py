@@ -30,7 +30,7 @@ from shelfrank.sinks import store
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 # DuckDB statements over the input tables (registered as views under their names)
 # that state what the queries of this module return.  Placeholders in braces are the
 # run parameters.

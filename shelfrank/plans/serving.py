@@ -21,7 +21,7 @@ from shelfrank.operators.topk import first_n
 from shelfrank.plans import params
 from shelfrank.sources.tables import Inputs
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 CURRENT_HISTORY_SQL = """
 SELECT DISTINCT model, advertiser_id, date, product_reco, rank::INTEGER AS rank, load_id, loaded_at FROM (

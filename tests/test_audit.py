@@ -1,4 +1,4 @@
-"""History audits against reference SQL, on the sample and the odd tables."""
+"""History audits against expected-result SQL, on the sample and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Range rankings, point-in-time runs, audits and publishing against reference SQL."""
+"""Range rankings, point-in-time runs, audits and publishing against expected-result SQL."""
 
 import pytest
 

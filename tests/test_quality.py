@@ -1,4 +1,4 @@
-"""Traffic reports and data-quality checks against reference SQL."""
+"""Traffic reports and data-quality checks against expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Ranking models against their reference SQL on the sample tables."""
+"""Ranking models against their expected-result SQL on the sample tables."""
 
 import pytest
 

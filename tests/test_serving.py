@@ -1,4 +1,4 @@
-"""Lookups over stored rankings against their reference SQL, plus hand-made cases."""
+"""Lookups over stored rankings against their expected-result SQL, plus hand-made cases."""
 
 import datetime as dt
 
