@@ -211,6 +211,8 @@ def daily_run(
     4. publish both rankings to the history store in one write job, replacing the
        date, so a rerun for the same ``ds`` leaves one copy of R.
 
+    Steps 3 and 4 write from one persisted copy of the rankings.
+
     Returns the published rows of R.
     """
     reco_date = parse_day(ds) + _dt.timedelta(days=1)
@@ -221,10 +223,7 @@ def daily_run(
     ranked = ranked.unionByName(
         as_rankings(rank_ctr(ctr_scores(ad_counts(av.where(in_window(reco_date, days)))), reco_date, k), TOP_CTR)
     )
-    rankings_root = f"{out_root}/rankings"
-    store.write_rankings(ranked, rankings_root, [reco_date], MODELS)
-    published = store.read_rankings(spark, rankings_root).where(F.col("date") == F.lit(reco_date))
-    store.upsert_history(published, history_root, [reco_date], load_id, loaded_at)
+    store.publish_day(ranked, f"{out_root}/rankings", history_root, [reco_date], MODELS, load_id, loaded_at)
     return (
         store.read_history(spark, history_root)
         .where(F.col("date") == F.lit(reco_date))

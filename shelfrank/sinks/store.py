@@ -46,25 +46,39 @@ def replace_partitions(
 
     ``df`` (rankings: at most k rows per advertiser and date, small next to the logs)
     is clustered by the partition columns, so each partition is written by one task as
-    one file, and persisted so the partition list and the write read the same rows; recomputing it after an executor loss gives
-    the same rows because rankings break every tie.  Partitions with rows are swapped
-    in by one dynamic-overwrite job; expected partitions without rows are overwritten
-    with an empty file set.
+    one file, and persisted so the partition list and the write read the same rows;
+    recomputing it after an executor loss gives the same rows because rankings break
+    every tie.  Partitions with rows are swapped in by one dynamic-overwrite job;
+    expected partitions without rows are overwritten with an empty file set.
     """
-    spark = df.sparkSession
     df = df.repartition(*partition_cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        produced = {
-            tuple(str(r[c]) for c in partition_cols) for r in df.select(*partition_cols).distinct().collect()
-        }
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .parquet(root)
-        )
+        write_partitions(df, produced_partitions(df, partition_cols), root, partition_cols, expected, file_schema)
     finally:
         df.unpersist()
+
+
+def produced_partitions(df: DataFrame, partition_cols: list[str]) -> set[tuple[str, ...]]:
+    """The distinct partition values of ``df`` (a handful of rows reach the driver)."""
+    return {tuple(str(r[c]) for c in partition_cols) for r in df.select(*partition_cols).distinct().collect()}
+
+
+def write_partitions(
+    df: DataFrame,
+    produced: set[tuple[str, ...]],
+    root: str,
+    partition_cols: list[str],
+    expected: Iterable[dict[str, object]],
+    file_schema: StructType,
+) -> None:
+    """Swap in ``df``'s partitions and empty the ``expected`` ones it does not produce."""
+    spark = df.sparkSession
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_cols)
+        .parquet(root)
+    )
     for keys in expected:
         if tuple(str(keys[c]) for c in partition_cols) not in produced:
             spark.createDataFrame([], file_schema).write.mode("overwrite").parquet(_partition_path(root, keys))
@@ -104,14 +118,38 @@ def read_filtered_log(spark: SparkSession, root: str, log: str, declared: Struct
 # ---------------------------------------------------------------- daily rankings
 
 
+def _ranking_file(rankings: DataFrame) -> DataFrame:
+    return rankings.select("advertiser_id", F.col("product_reco").alias("product_id"), "rank", "model", "date")
+
+
 def write_rankings(rankings: DataFrame, root: str, dates: Iterable[_dt.date], models: Iterable[str]) -> None:
     """Publish rankings (model, advertiser_id, date, product_reco, rank), replacing each
     (model, date) of ``models`` x ``dates``; empty results clear their partition."""
-    out = rankings.select(
-        "advertiser_id", F.col("product_reco").alias("product_id"), "rank", "model", "date"
-    )
     expected = [{"model": m, "date": d} for m in models for d in dates]
-    replace_partitions(out, root, ["model", "date"], expected, RANKING_FILE)
+    replace_partitions(_ranking_file(rankings), root, ["model", "date"], expected, RANKING_FILE)
+
+
+def publish_day(
+    rankings: DataFrame,
+    rankings_root: str,
+    history_root: str,
+    dates: Iterable[_dt.date],
+    models: Iterable[str],
+    load_id: int,
+    loaded_at: _dt.datetime,
+) -> None:
+    """Write the day's ranking files and replace the day in the history store, both from
+    one persisted copy of the rankings (computed once)."""
+    cols = ["model", "date"]
+    expected = [{"model": m, "date": d} for m in models for d in dates]
+    ranked = rankings.repartition(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        produced = produced_partitions(ranked, cols)
+        write_partitions(_ranking_file(ranked), produced, rankings_root, cols, expected, RANKING_FILE)
+        write_partitions(_as_loaded(ranked, load_id, loaded_at), produced, history_root, cols, expected,
+                         HISTORY_FILE)
+    finally:
+        ranked.unpersist()
 
 
 def read_rankings(spark: SparkSession, root: str) -> DataFrame:
