@@ -174,20 +174,11 @@ def filtered_logs(advertiser_ids: DataFrame, product_views: DataFrame, ads_views
 
 
 def filter_active_logs_job(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
-    """Write the filtered logs (replacing earlier ones) and return them as one table."""
-    active = active_side(inputs.advertiser_ids())
-    store.write_filtered_log(keep_active(inputs.product_views(), active), out_root, "product_views_filtered")
-    store.write_filtered_log(keep_active(inputs.ads_views(), active), out_root, "ads_views_filtered")
-    pv = store.read_filtered_log(spark, out_root, "product_views_filtered", schemas.PRODUCT_VIEWS)
-    av = store.read_filtered_log(spark, out_root, "ads_views_filtered", schemas.ADS_VIEWS)
-    return pv.select(
-        F.lit("product_views").alias("log"),
-        "advertiser_id",
-        "product_id",
-        F.lit(None).cast("string").alias("type"),
-        "date",
-        "received_at",
-    ).unionByName(av.select(F.lit("ads_views").alias("log"), *schemas.ADS_VIEWS.fieldNames()))
+    """Write both filtered logs in one job (replacing earlier ones) and return them."""
+    store.write_filtered_logs(
+        filtered_logs(inputs.advertiser_ids(), inputs.product_views(), inputs.ads_views()), out_root
+    )
+    return store.read_filtered_logs(spark, out_root)
 
 
 def daily_run(
@@ -216,9 +207,9 @@ def daily_run(
     Returns the published rows of R.
     """
     reco_date = parse_day(ds) + _dt.timedelta(days=1)
-    filter_active_logs_job(spark, inputs, out_root)
-    pv = store.read_filtered_log(spark, out_root, "product_views_filtered", schemas.PRODUCT_VIEWS)
-    av = store.read_filtered_log(spark, out_root, "ads_views_filtered", schemas.ADS_VIEWS)
+    logs = filter_active_logs_job(spark, inputs, out_root)
+    pv = logs.where(F.col("log") == "product_views")
+    av = logs.where(F.col("log") == "ads_views")
     ranked = as_rankings(rank_views(view_counts(pv.where(in_window(reco_date, days))), reco_date, k), TOP_PRODUCT)
     ranked = ranked.unionByName(
         as_rankings(rank_ctr(ctr_scores(ad_counts(av.where(in_window(reco_date, days)))), reco_date, k), TOP_CTR)

@@ -2,7 +2,7 @@
 
 Layouts (Hive-style partition folders, so readers prune by model and date):
 
-* filtered logs:  ``<root>/<log>/``  sorted by date within each file
+* filtered logs:  ``<root>/filtered/log=<log>/``  sorted by date within each file
 * daily rankings: ``<root>/model=<m>/date=<d>/``  columns advertiser_id, product_id, rank
 * history store:  ``<root>/model=<m>/date=<d>/``  columns advertiser_id, product_reco,
   rank (DOUBLE, as loaded), load_id, loaded_at
@@ -98,21 +98,26 @@ def read_partitioned(
 # ---------------------------------------------------------------- filtered logs
 
 
-def write_filtered_log(df: DataFrame, root: str, log: str) -> str:
-    """Replace the filtered log ``<root>/<log>`` with ``df``.
+def write_filtered_logs(logs: DataFrame, root: str) -> str:
+    """Replace the filtered logs at ``<root>/filtered`` with ``logs`` (LOG_ROWS shape).
 
-    Each task sorts its rows by date before writing (no shuffle), so every Parquet
-    row group covers a narrow date range and a window read skips the others through
-    the pushed-down date filter.  Partitioning the folder by date would instead make
-    every task write one small file per date it sees, late rows included.
+    Both logs are written by one job, one folder per log (``log=<name>``).  Each task
+    sorts its rows by date before writing (no shuffle), so every Parquet row group
+    covers a narrow date range and a window read skips the others through the
+    pushed-down date filter.  Partitioning by date would instead make every task write
+    one small file per date it sees, late rows included.
     """
-    path = f"{root.rstrip('/')}/{log}"
-    df.sortWithinPartitions("date").write.mode("overwrite").parquet(path)
+    path = f"{root.rstrip('/')}/filtered"
+    logs.sortWithinPartitions("date").write.mode("overwrite").partitionBy("log").parquet(path)
     return path
 
 
-def read_filtered_log(spark: SparkSession, root: str, log: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(f"{root.rstrip('/')}/{log}")
+def read_filtered_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered logs as one LOG_ROWS table; filters on ``log`` prune folders."""
+    file_schema = StructType([f for f in schemas.LOG_ROWS.fields if f.name != "log"])
+    return read_partitioned(spark, f"{root.rstrip('/')}/filtered", file_schema, ["log"]).select(
+        *schemas.LOG_ROWS.fieldNames()
+    )
 
 
 # ---------------------------------------------------------------- daily rankings
