@@ -14,7 +14,7 @@ def range_sql(p, arrival=b.ALL_ROWS):
     return b.RANKINGS_FOR_RANGE_SQL.format(arrival=arrival, **p)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_rankings_for_range(spark, sf):
     d = data_dir(sf)
     assert_same(b.rankings_for_range_job(spark, d), range_sql(R), d)
@@ -123,3 +123,10 @@ def test_export_rows(spark):
     d = data_dir()
     assert_same(publish.export_history_to_database_query(spark, d),
                 publish.EXPORT_HISTORY_TO_DATABASE_SQL.format(**P), d)
+
+
+def test_point_in_time_and_store_audit_on_odd_tables(spark):
+    d = data_dir("odd")
+    assert_same(b.rankings_as_known_at_run_time_query(spark, d), range_sql(R, b.ARRIVED_BEFORE_RUN), d)
+    sql = b.HISTORY_VS_RECOMPUTE_SQL.format(current=serving.CURRENT_HISTORY_SQL, rankings=range_sql(H), **H)
+    assert_same(b.history_vs_recompute_query(spark, d), sql, d)

@@ -8,13 +8,13 @@ from shelfrank.plans import params, ranking
 P = dict(reco_date=params.RECO_DATE, days=params.WINDOW_DAYS, k=params.TOP_K)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_window_view_counts(spark, sf):
     d = data_dir(sf)
     assert_same(ranking.window_view_counts_query(spark, d), ranking.WINDOW_VIEW_COUNTS_SQL.format(**P), d)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_window_ctr_scores(spark, sf):
     d = data_dir(sf)
     assert_same(ranking.window_ctr_scores_query(spark, d), ranking.WINDOW_CTR_SCORES_SQL.format(**P), d)
@@ -45,3 +45,8 @@ def test_daily_run_rejects_bad_ds(spark):
 def test_filter_active_logs(spark):
     d = data_dir("sf0.001")
     assert_same(ranking.filter_active_logs_query(spark, d), ranking.FILTER_ACTIVE_LOGS_SQL, d)
+
+
+def test_daily_run_on_odd_tables(spark):
+    d = data_dir("odd")
+    assert_same(ranking.daily_rankings_job(spark, d), ranking.DAILY_RANKINGS_SQL.format(**P), d)
