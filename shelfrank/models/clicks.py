@@ -7,6 +7,10 @@ count-then-spread plan as the range rankings (no per-day jobs); the label rows a
 stacked with the feature rows and combined by one aggregation.  A logistic regression
 from Spark ML is trained on one span of days and evaluated on a later one, and the
 learned ranking orders each advertiser's products by predicted click probability.
+
+The comparison job scores the learned lists against the two fixed rules on the same
+held-out days by same-day hit rate: the three models' lists are stacked and joined once
+with the day's distinct clicks.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from shelfrank.operators.active import active_side, keep_active
 from shelfrank.operators.scoring import countable
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
-from shelfrank.plans.backfill import rolling_ad_counts, rolling_views
+from shelfrank.plans.audit import hit_rate_by_day, list_hit_rate
+from shelfrank.plans.backfill import range_rankings, rolling_ad_counts, rolling_views
 from shelfrank.sources.tables import Inputs
 
 FEATURES = ["log_views", "log_impressions", "log_clicks", "any_click"]
@@ -120,6 +125,34 @@ def learned_ranking(i: Inputs, reco_date, train_days: int = 42, k: int = 20) ->
     )
 
 
+def held_out_lists(i: Inputs, train_start=TRAIN_START, train_end=TRAIN_END, test_start=TEST_START,
+                   test_end=TEST_END, days: int = 7, k: int = 20) -> DataFrame:
+    """Top-k lists of the three models for every held-out date in [test_start, test_end].
+
+    One click model is trained on [train_start, train_end] and ranks each held-out
+    day's candidates (products with activity in that day's window, features from the
+    window only); the fixed rules come from the range rankings over the same days.
+    """
+    rows = examples(i.advertiser_ids(), i.product_views(), i.ads_views(), train_start, test_end, days)
+    s, e = parse_day(train_start), parse_day(train_end)
+    model = train(rows.where(F.col("date").between(F.lit(s), F.lit(e))))
+    ts, te = parse_day(test_start), parse_day(test_end)
+    held_out = predict(model, rows.where(F.col("date").between(F.lit(ts), F.lit(te))))
+    learned = top_k(held_out, ["advertiser_id", "date"], "probability", k).select(
+        F.lit(LEARNED_MODEL).alias("model"), "advertiser_id", "date",
+        F.col("product_id").alias("product_reco"), F.col("rank").cast("int").alias("rank"),
+    )
+    fixed = range_rankings(i.advertiser_ids(), i.product_views(), i.ads_views(), ts, te, days, k)
+    return fixed.unionByName(learned)
+
+
+def model_comparison(i: Inputs, train_start=TRAIN_START, train_end=TRAIN_END, test_start=TEST_START,
+                     test_end=TEST_END, days: int = 7, k: int = 20) -> DataFrame:
+    """Same-day hit rate per (model, date) of the learned and the two fixed rankings."""
+    lists = held_out_lists(i, train_start, train_end, test_start, test_end, days, k)
+    return hit_rate_by_day(list_hit_rate(lists, i.ads_views(), test_start, test_end))
+
+
 def next_day_click_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the next-day click model."""
     return next_day_click_predictions(Inputs(spark, data_dir))
@@ -127,3 +160,8 @@ def next_day_click_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_ranking_model_query(spark: SparkSession, data_dir: str, reco_date=params.RECO_DATE) -> DataFrame:
     return learned_ranking(Inputs(spark, data_dir), reco_date, k=params.TOP_K)
+
+
+def ranking_model_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out comparison of the learned click ranking with top_product and top_ctr."""
+    return model_comparison(Inputs(spark, data_dir), k=params.TOP_K)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.dates import day_range
+from shelfrank.functions.dates import day_range, parse_day
 from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, is_click
 from shelfrank.operators.history import current_history
 from shelfrank.plans import params
@@ -320,17 +320,29 @@ def list_lengths(history: DataFrame, full: int = 20) -> DataFrame:
 
 
 def hit_rate(history: DataFrame, ads_views: DataFrame) -> DataFrame:
-    """Per current list: distinct products listed, how many were clicked that same day.
+    """Per current list of the store: distinct products listed, how many were clicked
+    that same day."""
+    lists = current_history(history).select("model", "advertiser_id", "date", "product_reco")
+    return list_hit_rate(lists, ads_views)
+
+
+def list_hit_rate(lists: DataFrame, ads_views: DataFrame, start=None, end=None) -> DataFrame:
+    """Per list (model, advertiser_id, date): distinct products listed and how many of
+    them got an exact-type click on that same date.
 
     Clicks are reduced to distinct (advertiser, product, day) keys and restricted to the
-    dates the store covers (two scalars read first, so the range reaches the Parquet
-    scan) before the join; both join sides are unique on the key.
+    dates the lists cover before the join, so the range reaches the Parquet scan; when
+    ``start``/``end`` are not given they are read from the lists first (two scalars).
+    Both join sides are unique on the key.
     """
-    lists = current_history(history).select("model", "advertiser_id", "date", "product_reco").distinct()
-    lo, hi = history.agg(F.min("date"), F.max("date")).first()
+    lists = lists.select("model", "advertiser_id", "date", "product_reco").distinct()
+    if start is None or end is None:
+        start, end = lists.agg(F.min("date"), F.max("date")).first()
+    else:
+        start, end = parse_day(start), parse_day(end)
     clicks = (
         ads_views.where(is_click() & F.col("advertiser_id").isNotNull() & F.col("product_id").isNotNull())
-        .where(F.col("date").between(F.lit(lo), F.lit(hi)))
+        .where(F.col("date").between(F.lit(start), F.lit(end)))
         .select("advertiser_id", F.col("product_id").alias("product_reco"), "date", F.lit(1).alias("hit"))
         .distinct()
     )

@@ -125,3 +125,32 @@ def test_digamma_and_trigamma_match_lgamma_derivatives():
         t = (math.lgamma(x + h) - 2 * math.lgamma(x) + math.lgamma(x - h)) / (h * h)
         assert abs(priors.digamma(np.array([x]))[0] - d) <= 1e-5 * max(1, abs(d))
         assert abs(priors.trigamma(np.array([x]))[0] - t) <= 1e-3 * max(1, abs(t))
+
+
+def test_model_comparison_matches_brute_force_hits(spark):
+    i = Inputs(spark, data_dir())
+    lists = clicks.held_out_lists(i).collect()
+    got = {(r.model, r.date): r for r in clicks.model_comparison(i).collect()}
+    clicked = {
+        (r.advertiser_id, r.product_id, r.date)
+        for r in i.ads_views().where(F.col("type") == "click").select("advertiser_id", "product_id", "date").collect()
+    }
+    per_list = {}
+    for r in lists:
+        per_list.setdefault((r.model, r.advertiser_id, r.date), set()).add(r.product_reco)
+    assert {m for m, _, _ in per_list} == {"top_product", "top_ctr", clicks.LEARNED_MODEL}
+    want = {}
+    for (model, adv, day), products in per_list.items():
+        assert len(products) <= 20
+        hits = sum((adv, p, day) in clicked for p in products)
+        w = want.setdefault((model, day), [0, 0, 0])
+        w[0] += 1
+        w[1] += len(products)
+        w[2] += hits
+    assert set(got) == set(want)
+    for key, (advertisers, listed, hits) in want.items():
+        r = got[key]
+        assert (r.advertisers, r.listed, r.hits) == (advertisers, listed, hits)
+        assert abs(r.hit_rate - hits / listed) < 1e-12
+    days = {d for _, d in got}
+    assert min(days) == dt.date(2026, 4, 19) and max(days) == dt.date(2026, 5, 1)
