@@ -22,10 +22,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 from pyspark.storagelevel import StorageLevel
 
 from shelfrank import schemas
+from shelfrank.sources.tables import CSV_NULL
 
 HISTORY_FILE = StructType([f for f in schemas.RECO_HISTORY.fields if f.name not in ("model", "date")])
 RANKING_FILE = StructType([f for f in schemas.DAILY_RANKING.fields if f.name != "date"])
@@ -95,6 +96,39 @@ def read_partitioned(
     return spark.read.schema(full).option("basePath", root).parquet(root)
 
 
+# ---------------------------------------------------------------- CSV exports
+
+# Timestamps in CSV exports: ISO-8601 with microseconds and the UTC offset.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Replace the CSV folder at ``path`` with ``df``: a header row in every part file,
+    no index column, one part file per task (no shuffle to a single writer).
+
+    Values keep their leading and trailing spaces (Spark trims them by default when
+    writing).  Dates are ISO text and timestamps ISO-8601 with their offset; array, map and struct
+    columns are written as JSON text.  A null is written as ``\\N`` (an empty field would
+    make a blank line, which CSV readers skip, in a one-column file) and an empty string
+    as a quoted ``""``, so :func:`shelfrank.sources.tables.read_csv` reads back the same
+    rows.
+    """
+    cols = [
+        F.to_json(f.name).alias(f.name) if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    (
+        df.select(*cols)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .csv(path)
+    )
+
+
 # ---------------------------------------------------------------- filtered logs
 
 

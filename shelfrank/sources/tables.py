@@ -57,15 +57,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str, checked: bool = Fa
     return spark.read.schema(declared).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+# Null marker of CSV exports (the text-export convention of several databases); on
+# read, an unquoted empty field is null too, and a quoted "" is an empty string.
+CSV_NULL = "\\N"
+
+
+def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV with a header, binding columns by name rather than by position.
 
     Every column is read as text and cast by name, so a reordered header cannot swap
     columns; with ANSI mode on, malformed values (a bad date, ``1.0`` as an integer)
     fail the read instead of turning into nulls.  Numeric text is cast through
-    DOUBLE first so ranks written as ``1.0`` load as integers.
+    DOUBLE first so ranks written as ``1.0`` load as integers; array, map and struct
+    columns are parsed from JSON text.  ``\\N`` and an unquoted empty field read as null,
+    a quoted ``""`` as an empty string.  ``multi_line`` allows quoted values spanning lines; it reads
+    each file in one task, so leave it off for large files without such values.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("nullValue", CSV_NULL)
+        .option("emptyValue", "")
+        .option("multiLine", multi_line)
+        .csv(path)
+    )
     missing = [f.name for f in declared.fields if f.name not in raw.columns]
     if missing:
         raise SchemaMismatch(f"CSV {path!r} lacks columns {missing}")
@@ -75,6 +90,8 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
         kind = f.dataType.simpleString()
         if kind in ("int", "bigint"):
             c = c.cast("double").cast(f.dataType)
+        elif kind.startswith(("array", "map", "struct")):
+            c = F.from_json(c, f.dataType)
         elif kind != "string":
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
