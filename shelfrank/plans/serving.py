@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.dates import parse_day
+from shelfrank.functions.dates import as_of_day, parse_day
 from shelfrank.functions.events import TOP_CTR, TOP_PRODUCT, check_model
 from shelfrank.functions.nesting import ordered_array
 from shelfrank.operators.history import current_history
@@ -133,11 +133,11 @@ def ranking_for_day(history: DataFrame, model: str, day) -> DataFrame:
     )
 
 
-def recommendations(history: DataFrame, model: str, as_of, adv: str | None = None, limit: int = 20) -> DataFrame:
+def recommendations(history: DataFrame, model: str, as_of=None, adv: str | None = None, limit: int = 20) -> DataFrame:
     """Recommendations dated ``as_of``: for one advertiser (``product_reco, rank``, the
     ``limit`` smallest ranks) or, with ``adv=None``, for every advertiser."""
     check_model(model)
-    rows = current_history(history).where((F.col("model") == model) & (F.col("date") == F.lit(parse_day(as_of))))
+    rows = current_history(history).where((F.col("model") == model) & (F.col("date") == as_of_day(as_of)))
     if adv is not None:
         return rows.where(F.col("advertiser_id") == F.lit(adv)).orderBy("rank").limit(limit).select(
             "product_reco", "rank"
@@ -145,15 +145,15 @@ def recommendations(history: DataFrame, model: str, as_of, adv: str | None = Non
     return first_n(rows, ["advertiser_id"], ["rank"], limit, "_n").drop("_n")
 
 
-def recommendations_all(history: DataFrame, as_of, limit: int = 20) -> DataFrame:
+def recommendations_all(history: DataFrame, as_of=None, limit: int = 20) -> DataFrame:
     """Both models' recommendations dated ``as_of`` for every advertiser."""
-    rows = current_history(history).where(F.col("date") == F.lit(parse_day(as_of)))
+    rows = current_history(history).where(F.col("date") == as_of_day(as_of))
     return first_n(rows, ["model", "advertiser_id"], ["rank"], limit, "_n").select(
         "model", "advertiser_id", "date", "product_reco", "rank"
     )
 
 
-def recommendations_nested(history: DataFrame, as_of, limit: int = 20) -> DataFrame:
+def recommendations_nested(history: DataFrame, as_of=None, limit: int = 20) -> DataFrame:
     """One row per (advertiser_id, model) with the ordered list of (product_reco, rank)."""
     return (
         recommendations_all(history, as_of, limit)
@@ -167,9 +167,9 @@ def recommendations_nested(history: DataFrame, as_of, limit: int = 20) -> DataFr
     )
 
 
-def advertiser_count(history: DataFrame, as_of) -> DataFrame:
+def advertiser_count(history: DataFrame, as_of=None) -> DataFrame:
     """Distinct advertisers that ever had a top_product list up to ``as_of`` (one row)."""
-    return history.where((F.col("model") == TOP_PRODUCT) & (F.col("date") <= F.lit(parse_day(as_of)))).agg(
+    return history.where((F.col("model") == TOP_PRODUCT) & (F.col("date") <= as_of_day(as_of))).agg(
         F.count_distinct("advertiser_id").alias("total_advertisers")
     )
 
@@ -179,10 +179,10 @@ def _numbered_top(df: DataFrame, order: list, n: int) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def most_varied(history: DataFrame, as_of, n: int = 5) -> DataFrame:
+def most_varied(history: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """The ``n`` advertisers with the most distinct top_product recommendations."""
     counts = (
-        history.where((F.col("model") == TOP_PRODUCT) & (F.col("date") <= F.lit(parse_day(as_of))))
+        history.where((F.col("model") == TOP_PRODUCT) & (F.col("date") <= as_of_day(as_of)))
         .groupBy("advertiser_id")
         .agg(F.count_distinct("product_reco").alias("unique_recos"))
     )
@@ -191,11 +191,11 @@ def most_varied(history: DataFrame, as_of, n: int = 5) -> DataFrame:
     )
 
 
-def product_frequency(history: DataFrame, as_of, n: int = 5) -> DataFrame:
+def product_frequency(history: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """Per model, the ``n`` most frequent products in current history up to ``as_of``."""
     counts = (
         current_history(history)
-        .where(F.col("date") <= F.lit(parse_day(as_of)))
+        .where(F.col("date") <= as_of_day(as_of))
         .groupBy("model", "product_reco")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -204,7 +204,7 @@ def product_frequency(history: DataFrame, as_of, n: int = 5) -> DataFrame:
     )
 
 
-def stats_summary(history: DataFrame, as_of, n: int = 5) -> DataFrame:
+def stats_summary(history: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """The statistics answer as one nested row.
 
     The four small answers are stacked with a tag and folded by one global
@@ -253,17 +253,17 @@ def stats_summary(history: DataFrame, as_of, n: int = 5) -> DataFrame:
 _PARTS = [("position", "int"), ("advertiser_id", "string"), ("value", "bigint"), ("product_reco", "string")]
 
 
-def history_all(history: DataFrame, as_of, days: int = 7, rows: int = 140) -> DataFrame:
+def history_all(history: DataFrame, as_of=None, days: int = 7, rows: int = 140) -> DataFrame:
     """Per advertiser and model, the ``rows`` newest current rows dated as_of-(days-1)..as_of."""
-    end = parse_day(as_of)
-    start = F.date_sub(F.lit(end), days - 1)
-    recent = current_history(history).where(F.col("date").between(start, F.lit(end)))
+    end = as_of_day(as_of)
+    start = F.date_sub(end, days - 1)
+    recent = current_history(history).where(F.col("date").between(start, end))
     return first_n(recent, ["model", "advertiser_id"], [F.desc("date"), F.asc("rank")], rows, "_n").select(
         "model", "advertiser_id", "date", "product_reco", "rank"
     )
 
 
-def history_for(history: DataFrame, adv: str, as_of, days: int = 7, rows: int = 140) -> DataFrame:
+def history_for(history: DataFrame, adv: str, as_of=None, days: int = 7, rows: int = 140) -> DataFrame:
     """One advertiser's seven-day history of both models: model, date, product_reco, rank."""
     return (
         history_all(history.where(F.col("advertiser_id") == F.lit(adv)), as_of, days, rows)
@@ -271,7 +271,7 @@ def history_for(history: DataFrame, adv: str, as_of, days: int = 7, rows: int =
     )
 
 
-def history_nested(history: DataFrame, as_of, days: int = 7, rows: int = 140) -> DataFrame:
+def history_nested(history: DataFrame, as_of=None, days: int = 7, rows: int = 140) -> DataFrame:
     """One row per advertiser with both models' ordered seven-day lists (empty, not null)."""
     entry = {"date": F.col("date"), "product_reco": F.col("product_reco"), "rank": F.col("rank")}
     order = [F.negative(F.unix_date("date")), F.col("rank")]

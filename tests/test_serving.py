@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from conftest import assert_same, data_dir
+from shelfrank import schemas
 from shelfrank.plans import params, serving
 
 P = dict(as_of=params.AS_OF, n=params.TOP_N, model="top_product", day="2026-04-28")
@@ -90,3 +91,20 @@ def test_empty_store_statistics(spark):
     stats = serving.stats_summary(h, "2025-06-08").first()
     assert stats.total_advertisers == 0
     assert stats.most_varied == [] and stats.top_5_top_product == []
+
+
+def test_lookups_default_to_today(spark):
+    today = spark.sql("SELECT current_date()").first()[0]
+    loaded = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up store rows dated relative to the session's current day.
+    rows = [
+        ("top_ctr", "A1", today, "p1", 1.0, 1, loaded),
+        ("top_ctr", "A1", today - dt.timedelta(days=1), "p2", 1.0, 1, loaded),
+        ("top_product", "A2", today + dt.timedelta(days=1), "p3", 1.0, 1, loaded),
+    ]
+    h = spark.createDataFrame(rows, schemas.RECO_HISTORY)
+    got = serving.recommendations(h, "top_ctr", adv="A1").collect()
+    assert [(r.product_reco, r.rank) for r in got] == [("p1", 1)]
+    assert {r.product_reco for r in serving.history_all(h).collect()} == {"p1", "p2"}
+    assert serving.advertiser_count(h).first()[0] == 0
+    assert serving.advertiser_count(h, today + dt.timedelta(days=1)).first()[0] == 1
