@@ -101,7 +101,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def next_day_click_predictions(i: Inputs, train_start=TRAIN_START, train_end=TRAIN_END,
                                test_start=TEST_START, test_end=TEST_END) -> DataFrame:
-    rows = examples(i.advertiser_ids(), i.product_views(), i.ads_views(), train_start, test_end)
+    rows = examples(i.advertiser_ids(), i.product_views(), i.ads_views(), train_start, test_end).checkpoint()
     s, e = parse_day(train_start), parse_day(train_end)
     model = train(rows.where(F.col("date").between(F.lit(s), F.lit(e))))
     held_out = rows.where(F.col("date").between(F.lit(parse_day(test_start)), F.lit(parse_day(test_end))))
@@ -133,7 +133,9 @@ def held_out_lists(i: Inputs, train_start=TRAIN_START, train_end=TRAIN_END, test
     day's candidates (products with activity in that day's window, features from the
     window only); the fixed rules come from the range rankings over the same days.
     """
-    rows = examples(i.advertiser_ids(), i.product_views(), i.ads_views(), train_start, test_end, days)
+    # Training and scoring read the examples from one reliable checkpoint instead of
+    # recomputing the rolling counts for each.
+    rows = examples(i.advertiser_ids(), i.product_views(), i.ads_views(), train_start, test_end, days).checkpoint()
     s, e = parse_day(train_start), parse_day(train_end)
     model = train(rows.where(F.col("date").between(F.lit(s), F.lit(e))))
     ts, te = parse_day(test_start), parse_day(test_end)
