@@ -97,6 +97,12 @@ SELECT (SELECT total_advertisers FROM total) AS total_advertisers,
             FROM freq WHERE model = 'top_ctr'), []) AS top_5_top_ctr
 """
 
+# The statistics answer over the current history only: advertiser totals and variation
+# ignore rows of superseded loads, as product frequency already does.
+STATS_SUMMARY_CURRENT_HISTORY_SQL = STATS_SUMMARY_SQL.replace(
+    "FROM reco_history WHERE model = 'top_product'", f"FROM ({CURRENT_HISTORY_SQL}) c WHERE model = 'top_product'"
+)
+
 HISTORY_ALL_ADVERTISERS_SQL = f"""
 SELECT model, advertiser_id, date, product_reco, rank FROM (
   SELECT *, row_number() OVER (PARTITION BY model, advertiser_id ORDER BY date DESC, rank) AS n
@@ -250,6 +256,12 @@ def stats_summary(history: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     )
 
 
+def stats_summary_current_history(history: DataFrame, as_of=None, n: int = 5) -> DataFrame:
+    """The statistics answer over the current history (latest load per model, advertiser
+    and date): a reloaded day's superseded rows add no variation."""
+    return stats_summary(current_history(history), as_of, n)
+
+
 _PARTS = [("position", "int"), ("advertiser_id", "string"), ("value", "bigint"), ("product_reco", "string")]
 
 
@@ -330,6 +342,11 @@ def stats_summary_query(spark: SparkSession, data_dir: str, as_of=params.AS_OF,
     return stats_summary(Inputs(spark, data_dir).reco_history(), as_of, n)
 
 
+def stats_summary_current_history_query(spark: SparkSession, data_dir: str, as_of=params.AS_OF,
+                                        n=params.TOP_N) -> DataFrame:
+    return stats_summary_current_history(Inputs(spark, data_dir).reco_history(), as_of, n)
+
+
 def history_for_advertiser_query(
     spark: SparkSession, data_dir: str, adv: str | None = None, as_of=params.AS_OF
 ) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     ("most_varied_advertisers_query", P, serving.MOST_VARIED_ADVERTISERS_SQL),
     ("top_products_by_frequency_query", P, serving.TOP_PRODUCTS_BY_FREQUENCY_SQL),
     ("stats_summary_query", P, serving.STATS_SUMMARY_SQL),
+    ("stats_summary_current_history_query", P, serving.STATS_SUMMARY_CURRENT_HISTORY_SQL),
     ("history_for_advertiser_query", P, serving.HISTORY_FOR_ADVERTISER_SQL),
     ("history_all_advertisers_query", P, serving.HISTORY_ALL_ADVERTISERS_SQL),
     ("history_response_query", P, serving.HISTORY_RESPONSE_SQL),
@@ -108,3 +109,24 @@ def test_lookups_default_to_today(spark):
     assert {r.product_reco for r in serving.history_all(h).collect()} == {"p1", "p2"}
     assert serving.advertiser_count(h).first()[0] == 0
     assert serving.advertiser_count(h, today + dt.timedelta(days=1)).first()[0] == 1
+
+
+def test_current_history_stats_ignore_superseded_loads(spark):
+    first = dt.datetime(2026, 5, 2, 1, 50, tzinfo=dt.timezone.utc)
+    again = dt.datetime(2026, 5, 2, 3, 0, tzinfo=dt.timezone.utc)
+    day = dt.date(2026, 5, 2)
+    # Made-up store: one day loaded twice, the second load replacing p2 with p3.
+    rows = [
+        ("top_product", "A1", day, "p1", 1.0, 1, first),
+        ("top_product", "A1", day, "p2", 2.0, 1, first),
+        ("top_product", "A1", day, "p1", 1.0, 2, again),
+        ("top_product", "A1", day, "p3", 2.0, 2, again),
+    ]
+    h = spark.createDataFrame(rows, schemas.RECO_HISTORY)
+    every_row = serving.stats_summary(h, day).first()
+    current = serving.stats_summary_current_history(h, day).first()
+    assert [tuple(x) for x in every_row.most_varied] == [("A1", 3)]
+    assert [tuple(x) for x in current.most_varied] == [("A1", 2)]
+    assert current.total_advertisers == 1
+    assert [tuple(x) for x in current.top_5_top_product] == [("p1", 1), ("p3", 1)]
+    assert current.top_5_top_ctr == []
