@@ -142,13 +142,16 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     )
 
 
-def token_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded text, for every document."""
-    path = tokenizer_path()
-    coded = encode_documents(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    return coded.select(
+def token_report(docs: DataFrame, path: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded text, for each document."""
+    return encode_documents(docs.select("doc_id", "text"), path).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def token_round_trip_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document; its token count and both digests."""
+    return token_report(corpus_table(spark, data_dir, "documents"), tokenizer_path())

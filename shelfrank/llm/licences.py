@@ -102,9 +102,13 @@ def licence_spans(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
     )
 
 
-def licence_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licences named or quoted in every document, with the places of their names."""
-    spans = licence_spans(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+def licence_report(docs: DataFrame) -> DataFrame:
+    """Licences named or quoted in each document of ``docs`` (``doc_id``, ``text``).
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of licence names alone,
+    ``labels`` and ``score`` (largest share of a phrase that was found) also of notices.
+    """
+    spans = licence_spans(docs)
     named = F.coalesce(F.col("exact") & (F.col("cover") == 1), F.lit(False))
     found = named | F.coalesce(~F.col("exact") & (F.col("cover") >= COVER), F.lit(False))
     labels = lambda which: F.concat_ws(",", F.array_sort(F.collect_set(F.when(which, F.col("label")))))
@@ -117,3 +121,8 @@ def licence_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(found).alias("labels"),
         F.coalesce(F.max(F.when(found, F.col("cover"))), F.lit(0.0)).alias("score"),
     )
+
+
+def licence_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document, with the places of their names."""
+    return licence_report(corpus_table(spark, data_dir, "documents"))

@@ -113,19 +113,24 @@ def mix(
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MAX_REPEATS) -> DataFrame:
     """The rows of ``docs`` that the mix takes, repeated as it says and in the order of their finish times.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; its columns stay as they are.  Rows
-    without an id cannot be drawn and are left out; rows that share an id are taken alike.
+    ``docs`` has ``doc_id``, ``source`` and ``text``; all its columns stay as they are.  Rows
+    that share an id, or have none, are taken alike.
     """
-    size = docs.where("doc_id is not null").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = mix(size, weights, repeats).where("copies > 0")
-    plan = taken.groupBy("doc_id").agg(F.max("copies").alias("_copies"), F.min("finish").alias("_finish"),
-                                       F.max(F.try_divide("source_size", "target")).alias("_lap"))
-    plan = plan.withColumnRenamed("doc_id", "_id")
+    size = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    plan = (
+        mix(size, weights, repeats)
+        .groupBy("doc_id")
+        .agg(F.max("copies").alias("copies"), F.min("finish").alias("finish"),
+             F.max(F.coalesce(F.try_divide("source_size", "target"), F.lit(0.0))).alias("lap"))
+        .where("copies > 0")
+        .withColumnRenamed("doc_id", "id")
+    )
+    rows = docs.select(F.struct("*").alias("row"))
     return (
-        docs.join(plan, F.col("doc_id") == F.col("_id"))
-        .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .orderBy(F.col("_finish") + F.col("_pass") * F.coalesce("_lap", F.lit(0.0)), "doc_id")
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(plan, F.col("row.doc_id").eqNullSafe(F.col("id")))
+        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .orderBy(F.col("finish") + F.col("pass") * F.col("lap"), "id")
+        .select("row.*")
     )
 
 

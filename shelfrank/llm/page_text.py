@@ -34,12 +34,27 @@ LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus menu "
     "nav navbar navigation newsletter notice popup promo related share sidebar social sponsor sponsored".split()
 )
+ARTICLES = frozenset(("article", "main"))
+# Elements that the next one of their kind closes; a paragraph ends at any block.
+UNCLOSED = frozenset("dd dt li p td th tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Neighbours that share more than this part of their lines are copies and tell nothing.
 COPY = 0.8
 
 
+def _is_left_out(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
+    if tag in ("html", "body", "main"):
+        return False
+    if tag == "article":  # its class often lists topics, so only whole names count
+        return not LEFT_OUT_NAMES.isdisjoint(names.split())
+    if tag in LEFT_OUT or "hidden" in attrs or (tag == "header" and not in_article):
+        return True
+    names = re.sub(r"\b(?:has|no|with|without)[-_]\w+", "", names)
+    return not LEFT_OUT_NAMES.isdisjoint(re.findall("[a-z]+", names))
+
+
 class PageLines(HTMLParser):
     """Text lines of a page, each with whether it stands in a declared article."""
 
@@ -56,31 +71,35 @@ class PageLines(HTMLParser):
             self.lines.append((line, self.articles > 0))
         self.text = []
 
+    def _close(self, at: int) -> None:
+        """Close the open element at this place and all inside it."""
+        for tag, hide in self.open[at:]:
+            self.hidden -= hide
+            self.articles -= tag in ARTICLES
+        del self.open[at:]
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end_block()
+            if self.open and self.open[-1][0] in ("p", tag) and self.open[-1][0] in UNCLOSED:
+                self._close(len(self.open) - 1)
         elif tag == "br":
             self.text.append(" ")
-        if tag in VOID:
-            return
-        names = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id")).lower())
-        hide = tag in LEFT_OUT or (tag == "header" and not self.articles) or not LEFT_OUT_NAMES.isdisjoint(names)
-        hide = hide and tag not in ("html", "body", "article", "main")
-        if hide or tag in BLOCKS or tag in LEFT_OUT:
+        if tag not in VOID:
+            hide = _is_left_out(tag, dict(attrs), self.articles > 0)
             self.open.append((tag, hide))
             self.hidden += hide
-            self.articles += tag in ("article", "main")
+            self.articles += tag in ARTICLES
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self._end_block()
-        if any(name == tag for name, _ in self.open):
-            while True:
-                name, hide = self.open.pop()
-                self.hidden -= hide
-                self.articles -= name in ("article", "main")
-                if name == tag:
-                    return
+        for at in reversed(range(len(self.open))):
+            if self.open[at][0] == tag:
+                self._close(at)
+            elif tag in BLOCKS or self.open[at][0] not in BLOCKS:
+                continue
+            return
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

@@ -1,10 +1,11 @@
 """Toxicity of documents and the sentences that cause it, learned from document labels.
 
 Multiple-instance learning: a document is toxic if at least one of its sentences is, yet
-only documents are labelled.  Each sentence gets a logistic score from its words and
-their leading letters; the document's score is the noisy-or of its sentences,
-``1 - product(1 - sentence score)``, and the weights are fitted through it.  So the same
-model scores documents and points at the offending sentences.
+only documents are labelled.  Each sentence with a telling word gets a logistic score from
+its words and their leading letters; the document's score is the noisy-or of these
+sentences and of a small constant, ``1 - product(1 - score)``, and the weights are fitted
+through it.  So the same model scores documents and points at the offending sentences,
+and a text of harmless sentences scores alike at any length.
 """
 
 from __future__ import annotations
@@ -63,9 +64,9 @@ def _telling(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray, least: i
 def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 300, rate: float = 0.1, l2: float = 1e-5) -> SentenceModel:
     """Fit sentence weights to document labels by full-batch gradient steps (Adam).
 
-    Only features that toxic documents show clearly more often get a weight, so harmless
-    sentences share one low score however many words they have.  With no rows or a single
-    class all weights stay zero and every sentence is harmless.
+    Only features that toxic documents show clearly more often get a weight; sentences
+    without any take no part.  With no rows or a single class all weights stay zero and
+    every text is harmless.
     """
     toxic = np.asarray(toxic, dtype=np.int64)
     if len(toxic) == 0 or toxic.min() == toxic.max():
@@ -92,17 +93,19 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 300, rate: floa
     pair_feature = features[word[live]].ravel()
     numbers = np.flatnonzero(kept)
     used = kept[pair_feature]
-    pair_sentence, pair_feature = pair_sentence[used], np.searchsorted(numbers, pair_feature[used])
+    judged, pair_sentence = np.unique(pair_sentence[used], return_inverse=True)
+    owner, pair_feature = owner[judged], np.searchsorted(numbers, pair_feature[used])
 
     theta = np.zeros(len(numbers) + 1)
     theta[-1] = -6.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         z = theta[-1] + np.bincount(pair_sentence, theta[pair_feature], len(owner))
-        total = np.bincount(owner, np.logaddexp(0, z), len(toxic))
+        total = np.bincount(owner, np.logaddexp(0, z), len(toxic)) + np.logaddexp(0, theta[-1])
         pull = np.where(toxic > 0, -1 / np.expm1(np.clip(total, 1e-9, 50)), 1.0)
         slope = pull[owner] / (1 + np.exp(-np.clip(z, -50, 50)))
-        gradient = np.append(np.bincount(pair_feature, slope[pair_sentence], len(numbers)), slope.sum()) / len(toxic)
+        constant = slope.sum() + pull.sum() / (1 + np.exp(-theta[-1]))
+        gradient = np.append(np.bincount(pair_feature, slope[pair_sentence], len(numbers)), constant) / len(toxic)
         gradient[:-1] += l2 * theta[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
@@ -131,9 +134,10 @@ def fit_documents(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 def judge(text: Column, model: SentenceModel, flag_from: float = 0.5) -> Column:
     """A struct of ``score`` (0 to 1) and ``offending``, the sentences scoring ``flag_from`` or more.
 
-    Null and empty texts have no sentence and score 0.
+    Null and empty texts have no sentence and get the lowest score.
     """
     weights, bias = model.weights, model.bias
+    cut = float(np.log(flag_from / (1 - flag_from)))
 
     class WordScores(dict):
         def __missing__(self, word: str) -> float:
@@ -148,11 +152,14 @@ def judge(text: Column, model: SentenceModel, flag_from: float = 0.5) -> Column:
         for texts in batches:
             scores, offending = [], []
             for text in texts:
-                parts = sentences(text)
-                z = np.array([bias + sum(map(memo.__getitem__, set(words(s.lower())))) for s in parts])
+                found = []
+                for sentence in sentences(text):
+                    told = [memo[w] for w in set(words(sentence.lower()))]
+                    if any(told):
+                        found.append((bias + sum(told), sentence))
+                z = np.array([bias, *(x for x, _ in found)])
                 scores.append(-np.expm1(-np.logaddexp(0, z).sum()))
-                cut = np.log(flag_from / (1 - flag_from))
-                offending.append([parts[i] for i in np.flatnonzero(z >= cut)])
+                offending.append([s for x, s in found if x >= cut])
             yield pd.DataFrame({"score": np.array(scores, dtype=float), "offending": offending})
 
     return scored(text)
