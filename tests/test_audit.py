@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from shelfrank.plans import audit, params
 
 H = dict(start=params.HISTORY_START, end=params.HISTORY_END)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from shelfrank.plans import backfill as b
 from shelfrank.plans import params, publish, ranking, serving
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from shelfrank.plans import approx, explore, params, ranking
 from shelfrank.sources import synthetic
 from shelfrank.sources.tables import Inputs

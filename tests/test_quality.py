@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from shelfrank.plans import params, quality
 
 SPAN = dict(span_start=params.LOG_SPAN_START, span_end=params.LOG_SPAN_END)

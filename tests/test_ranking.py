@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from shelfrank.plans import params, ranking
 
 P = dict(reco_date=params.RECO_DATE, days=params.WINDOW_DAYS, k=params.TOP_K)

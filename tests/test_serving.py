@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same, data_dir
+from comparing import assert_same, data_dir
 from shelfrank import schemas
 from shelfrank.plans import params, serving
 

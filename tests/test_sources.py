@@ -3,7 +3,7 @@
 import datetime as dt
 import tempfile
 
-from conftest import data_dir, same_rows, spark_rows
+from comparing import data_dir, same_rows, spark_rows
 from shelfrank import schemas
 from shelfrank.sinks import store
 from shelfrank.sources.tables import read_csv, read_table
