@@ -36,9 +36,8 @@ def day_lit(day: str | _dt.date) -> Column:
 
 
 def as_of_day(as_of: str | _dt.date | None = None) -> Column:
-    """The reader's day: the given date, or today (``current_date()``, fixed once per
-    query in the session time zone) when none is given."""
-    return F.current_date() if as_of is None else F.lit(parse_day(as_of))
+    """The reader's day: the given date, or today's UTC date when none is given."""
+    return utc_day(F.current_timestamp()) if as_of is None else F.lit(parse_day(as_of))
 
 
 def day_range(start: str | _dt.date, end: str | _dt.date) -> list[_dt.date]:

@@ -15,8 +15,8 @@ TOP_CTR = "top_ctr"
 MODELS = (TOP_PRODUCT, TOP_CTR)
 
 # Id formats: advertisers are 20 characters of A-Z0-9, products 6 characters of a-z0-9.
-ADVERTISER_ID_PATTERN = r"^[A-Z0-9]{20}$"
-PRODUCT_ID_PATTERN = r"^[a-z0-9]{6}$"
+ADVERTISER_ID_PATTERN = r"^[A-Z0-9]{20}\z"
+PRODUCT_ID_PATTERN = r"^[a-z0-9]{6}\z"
 
 
 def check_model(model: str) -> str:

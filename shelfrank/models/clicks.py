@@ -73,6 +73,9 @@ def examples(advertiser_ids: DataFrame, product_views: DataFrame, ads_views: Dat
         F.sum("views").alias("views"), F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"), F.max("label").alias("clicked"),
     )
+    if with_labels:  # a day without any log row tells nothing about clicks; at most one row per day is broadcast
+        logged = ads_views.where(F.col("date").between(F.lit(s), F.lit(e))).select(F.col("date").alias("reco_date"))
+        combined = combined.join(F.broadcast(logged.distinct()), "reco_date", "left_semi")
     return combined.where(F.col("views") + F.col("impressions") + F.col("clicks") > 0).select(
         "advertiser_id", "product_id", F.col("reco_date").alias("date"), "views", "impressions", "clicks",
         "clicked",

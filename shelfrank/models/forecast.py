@@ -1,11 +1,10 @@
 """Seven-day forecast of each active advertiser's daily product views.
 
-Per advertiser, over the ``history_days`` days before the forecast start: a linear
-trend (``regr_slope`` / ``regr_intercept`` on the day number) times a day-of-week
-factor shrunk toward 1.  Days on which the whole log has no row (an outage, not zero
-traffic) are left out of the fit.  Everything is built-in aggregation: one pass per
-advertiser and one per (advertiser, weekday), and each advertiser's grid of days is a
-bounded explode of the fitting calendar.
+Per advertiser, over the whole log before the forecast start: a linear trend times a
+day-of-week factor shrunk toward 1.  Older days weigh less, by half every ``half_life``
+days.  Days on which the whole log has no row (an outage, not zero traffic) are left out of
+the fit.  The fit needs only weighted sums of an advertiser's views, so one aggregation
+over the log does it; advertisers without views are forecast to have none.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import parse_day
-from shelfrank.operators.active import active_side, keep_active
+from shelfrank.operators.active import active_ids, active_side, keep_active
 from shelfrank.operators.scoring import countable
 from shelfrank.plans import params
 from shelfrank.sources.tables import Inputs
@@ -27,55 +26,46 @@ WEEKDAY_PRIOR = 2.0
 
 def daily_views(advertiser_ids: DataFrame, product_views: DataFrame, start, end) -> DataFrame:
     rows = countable(product_views).where(F.col("date").between(F.lit(parse_day(start)), F.lit(parse_day(end))))
-    return keep_active(rows, active_side(advertiser_ids)).groupBy("advertiser_id", "date").agg(
-        F.count(F.lit(1)).alias("views")
-    )
+    counts = rows.groupBy("advertiser_id", "date").agg(F.count(F.lit(1)).alias("views"))
+    return keep_active(counts, active_side(advertiser_ids))
 
 
 def forecast(advertiser_ids: DataFrame, product_views: DataFrame, start, horizon: int = 7,
-             history_days: int = 28) -> DataFrame:
-    """Forecast views for ``start`` .. ``start + horizon - 1`` from the days before it."""
+             log_start=params.LOG_SPAN_START, half_life: float = 10.0) -> DataFrame:
+    """Forecast views for ``start`` .. ``start + horizon - 1`` from the log's days before it.
+
+    The log begins on ``log_start``; rows dated earlier are errors.
+    """
     s = parse_day(start)
-    fit_start, fit_end = s - _dt.timedelta(days=history_days), s - _dt.timedelta(days=1)
-    counts = daily_views(advertiser_ids, product_views, fit_start, fit_end)
-    observed = sorted(
-        r["date"] for r in countable(product_views)
-        .where(F.col("date").between(F.lit(fit_start), F.lit(fit_end)))
-        .select("date").distinct().collect()
-    )
-    if not observed:
-        return counts.sparkSession.createDataFrame([], "advertiser_id string, date date, forecast_views double")
-    grid = (
-        counts.select("advertiser_id").distinct()
-        .select("advertiser_id", F.explode(F.array(*[F.lit(d) for d in observed])).alias("date"))
+    rows = countable(product_views).where(
+        F.col("date").between(F.lit(parse_day(log_start)), F.lit(s - _dt.timedelta(days=1)))
     )
-    filled = grid.join(counts, ["advertiser_id", "date"], "left").select(
-        "advertiser_id", "date", F.coalesce("views", F.lit(0)).cast("double").alias("views"),
-        F.unix_date("date").cast("double").alias("t"), F.dayofweek("date").alias("dow"),
+    observed = [r["date"] for r in rows.select("date").distinct().collect()]
+    weight = {d: 0.5 ** ((s - d).days / half_life) for d in observed}
+    total = sum(weight.values()) or 1.0
+    centre = sum(w * (s - d).days for d, w in weight.items()) / total
+    spread = sum(w * ((s - d).days - centre) ** 2 for d, w in weight.items()) or 1.0
+    weekdays = [sum(w for d, w in weight.items() if d.isoweekday() % 7 == i) for i in range(7)]  # Sunday first
+
+    age = F.datediff(F.lit(s), "date")
+    w = F.pow(F.lit(0.5), age / half_life)
+    sums = rows.groupBy("advertiser_id").agg(
+        (F.sum(w) / total).alias("level"),
+        (F.sum(w * (centre - age)) / spread).alias("slope"),
+        F.array(*[F.coalesce(F.sum(F.when(F.dayofweek("date") == i + 1, w)), F.lit(0.0)) for i in range(7)]).alias("by_day"),
     )
-    trend = filled.groupBy("advertiser_id").agg(
-        F.avg("views").alias("level"),
-        F.coalesce(F.regr_slope("views", "t"), F.lit(0.0)).alias("slope"),
-        F.avg("t").alias("t_mid"),
+    days = active_ids(advertiser_ids).join(sums, "advertiser_id", "left").withColumn(
+        "date", F.explode(F.sequence(F.lit(s), F.lit(s + _dt.timedelta(days=horizon - 1))))
     )
-    weekday = filled.groupBy("advertiser_id", "dow").agg(F.sum("views").alias("dow_sum"),
-                                                         F.count(F.lit(1)).alias("dow_n"))
-    days = trend.select(
-        "*", F.explode(F.sequence(F.lit(s), F.lit(s + _dt.timedelta(days=horizon - 1)))).alias("date")
-    ).withColumn("dow", F.dayofweek("date"))
-    factor = F.when(
-        F.col("level") > 0,
-        (F.coalesce("dow_sum", F.lit(0.0)) + WEEKDAY_PRIOR * F.col("level"))
-        / (F.col("level") * (F.coalesce("dow_n", F.lit(0)) + WEEKDAY_PRIOR)),
-    ).otherwise(1.0)
-    base = F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * (F.unix_date("date") - F.col("t_mid")))
-    return days.join(weekday, ["advertiser_id", "dow"], "left").select(
-        "advertiser_id", "date", (base * factor).alias("forecast_views")
+    prior = WEEKDAY_PRIOR * total / max(len(observed), 1)
+    day = F.dayofweek("date")
+    factor = (F.element_at("by_day", day) + prior * F.col("level")) / (
+        F.col("level") * (F.element_at(F.array(*map(F.lit, weekdays)), day) + prior)
     )
+    base = F.greatest(F.lit(0.0), F.col("level") + F.col("slope") * (F.datediff("date", F.lit(s)) + centre))
+    return days.select("advertiser_id", "date", F.coalesce(base * factor, F.lit(0.0)).alias("forecast_views"))
 
 
 def views_forecast_query(spark: SparkSession, data_dir: str, start=params.RECO_DATE) -> DataFrame:
     i = Inputs(spark, data_dir)
     return forecast(i.advertiser_ids(), i.product_views(), start)
-
-

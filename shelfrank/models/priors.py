@@ -38,13 +38,10 @@ FIT_SCHEMA = "advertiser_id string, pairs long, alpha double, beta double"
 # value means executors need numpy and pandas but no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Iteration limit and step tolerance of the Newton ascent.
-MAX_ITERATIONS = 200
+# Step at which the ascent has converged.
 TOLERANCE = 1e-10
-# Prior strengths alpha + beta outside which the maximum is taken to lie on the boundary
-# (at infinity: less spread than a binomial; at zero: all-or-nothing pairs).
-MAX_STRENGTH = 1e7
-MIN_STRENGTH = 1e-6
+# Steps beyond the range of floating-point numbers are shortened.
+LARGEST_LOG = 300.0
 
 
 def _shifted(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,23 +75,15 @@ def trigamma(x: np.ndarray) -> np.ndarray:
     return t + series
 
 
-def _lgamma(x: np.ndarray) -> np.ndarray:
-    return np.array([math.lgamma(v) for v in np.ravel(x)], dtype=float)
+def _log_rise(a: float, k: np.ndarray) -> np.ndarray:
+    """log Gamma(a + k) - log Gamma(a), without the loss of digits that a large ``a`` causes."""
+    if a < 1e3:
+        return np.array([math.lgamma(a + v) for v in k], dtype=float) - math.lgamma(a)
+    return (a - 0.5) * np.log1p(k / a) + k * (np.log(a + k) - 1) + (1 / (a + k) - 1 / a) / 12
 
 
 def _loglik(a: float, b: float, c: np.ndarray, n: np.ndarray, w: np.ndarray) -> float:
-    return float(
-        (w * (_lgamma(c + a) - math.lgamma(a) + _lgamma(n - c + b) - math.lgamma(b)
-              - _lgamma(n + a + b) + math.lgamma(a + b))).sum()
-    )
-
-
-def _safe_loglik(u: float, v: float, c: np.ndarray, n: np.ndarray, w: np.ndarray) -> float:
-    """Log-likelihood at (exp(u), exp(v)); minus infinity outside the searched range."""
-    lo, hi = math.log(MIN_STRENGTH) - 5, math.log(MAX_STRENGTH) + 5
-    if not (lo < u < hi and lo < v < hi):
-        return -math.inf
-    return _loglik(math.exp(u), math.exp(v), c, n, w)
+    return float((w * (_log_rise(a, c) + _log_rise(b, n - c) - _log_rise(a + b, n))).sum())
 
 
 def _binomial_limit_score(c: np.ndarray, n: np.ndarray, w: np.ndarray) -> float:
@@ -121,7 +110,7 @@ def fit_beta_binomial(clicks: np.ndarray, impressions: np.ndarray, weights: np.n
     mu = (w * c).sum() / (w * n).sum()
     u, v = math.log(mu * 10.0), math.log((1 - mu) * 10.0)
     current = _loglik(math.exp(u), math.exp(v), c, n, w)
-    for _ in range(MAX_ITERATIONS):
+    while True:  # each turn raises the likelihood, or ends
         a, b = math.exp(u), math.exp(v)
         common = digamma(a + b) - digamma(n + a + b)
         ga = (w * (digamma(c + a) - digamma(a) + common)).sum()
@@ -140,22 +129,18 @@ def fit_beta_binomial(clicks: np.ndarray, impressions: np.ndarray, weights: np.n
         step = 1.0
         while step > 1e-8:
             nu, nv = u + step * du, v + step * dv
-            trial = _safe_loglik(nu, nv, c, n, w)
-            if trial >= current:
+            inside = max(abs(nu), abs(nv)) < LARGEST_LOG
+            trial = _loglik(math.exp(nu), math.exp(nv), c, n, w) if inside else -math.inf
+            if trial > current:
                 break
             step /= 2
         else:
             break
         moved = max(abs(nu - u), abs(nv - v))
         u, v, current = nu, nv, trial
-        if math.exp(u) + math.exp(v) > MAX_STRENGTH or math.exp(u) + math.exp(v) < MIN_STRENGTH:
-            return None, None
         if moved < TOLERANCE:
             break
-    a, b = math.exp(u), math.exp(v)
-    if not (np.isfinite(a) and np.isfinite(b)):
-        return None, None
-    return float(a), float(b)
+    return math.exp(u), math.exp(v)
 
 
 def log_likelihood(alpha: float, beta: float, clicks, impressions, weights) -> float:

@@ -8,7 +8,10 @@ The filter is a left-semi join, so list repeats never multiply log rows and the
 needs no de-duplication first.  No broadcast hint is given: Catalyst broadcasts the
 list when its size estimate (from the stored file sizes) is within
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffled semi-join, and
-adaptive execution re-checks the decision with the measured size at run time.
+adaptive execution re-checks the decision with the measured size at run time.  Counting
+jobs filter their counts rather than the log: Catalyst moves the filter below the count
+when it can broadcast the list, and otherwise only counts are shuffled by advertiser, so a
+hot advertiser's events never meet in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def active_ids(advertiser_ids: DataFrame) -> DataFrame:
     """Distinct non-null ids of the active list, one column ``advertiser_id``."""
     return advertiser_ids.where(F.col("advertiser_id").isNotNull()).select("advertiser_id").distinct()

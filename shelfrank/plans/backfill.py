@@ -135,13 +135,14 @@ def reco_dates_sql(start, end) -> str:
 # ------------------------------------------------------------------ frames
 
 
-def _daily(log: DataFrame, active: DataFrame, start, end, days: int, as_known: bool) -> tuple[DataFrame, list[str]]:
-    rows = keep_active(countable(log).where(daily_window_filter(start, end, days)), active)
+def _daily(log: DataFrame, counts: list[Column], active: DataFrame, start, end, days: int, as_known: bool) -> DataFrame:
+    """``counts`` per active advertiser, product and day (and first run that knows of the row)."""
+    rows = countable(log).where(daily_window_filter(start, end, days))
     keys = ["advertiser_id", "product_id", "date"]
     if as_known:
         rows = rows.withColumn("first_run", first_run_after(F.col("received_at")))
         keys.append("first_run")
-    return rows, keys
+    return keep_active(rows.groupBy(*keys).agg(*counts), active)
 
 
 def _limit_dates(spread: DataFrame, dates: list[_dt.date] | None) -> DataFrame:
@@ -152,8 +153,8 @@ def rolling_views(
     product_views: DataFrame, active: DataFrame, start, end, days: int = 7, as_known: bool = False, dates=None
 ) -> DataFrame:
     """Views per (advertiser_id, product_id, reco_date) for every reco_date in [start, end]."""
-    rows, keys = _daily(product_views, active, start, end, days, as_known)
-    daily = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
+    daily = _daily(product_views, [F.count(F.lit(1)).alias("views")], active, start, end, days, as_known)
+    daily = daily.repartition("advertiser_id", "product_id")  # before each row becomes up to ``days`` rows
     first: Column | None = F.col("first_run") if as_known else None
     spread = _limit_dates(spread_to_reco_dates(daily, start, end, days, first), dates)
     return spread.groupBy("advertiser_id", "product_id", "reco_date").agg(F.sum("views").alias("views"))
@@ -163,11 +164,10 @@ def rolling_ad_counts(
     ads_views: DataFrame, active: DataFrame, start, end, days: int = 7, as_known: bool = False, dates=None, by=None
 ) -> DataFrame:
     """Exact-type impressions and clicks per key and reco_date over each date's window."""
-    rows, keys = _daily(ads_views, active, start, end, days, as_known)
-    rows = rows.where(is_impression() | is_click())
-    daily = rows.groupBy(*keys).agg(
-        F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")
-    )
+    counts = [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")]
+    daily = _daily(ads_views.where(is_impression() | is_click()), counts, active, start, end, days, as_known)
+    if by is None:
+        daily = daily.repartition("advertiser_id", "product_id")  # before each row becomes up to ``days`` rows
     first: Column | None = F.col("first_run") if as_known else None
     spread = _limit_dates(spread_to_reco_dates(daily, start, end, days, first), dates)
     group = (by or ["advertiser_id", "product_id"]) + ["reco_date"]

@@ -82,14 +82,17 @@ def head(log: DataFrame, n: int = 20) -> DataFrame:
 
 
 def sample_rows(log: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each stored row independently with probability ``fraction``.
+    """Keep each row independently with probability ``fraction``.
 
-    The draw hashes the seed with the row's file name and index within that file, so
-    copies are drawn separately and the sample does not depend on how files are split
-    into tasks.
+    The draw hashes the seed with the row's values and its number among equal rows, so
+    copies are drawn separately and the sample is the same however the log is stored.
+    Equal rows are counted, not sorted, to number them.
     """
-    draw = synthetic.uniform(seed, "sample", F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    return log.where(draw < F.lit(fraction)).select(*log.columns)
+    columns = log.columns
+    copies = log.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    draw = lambda n: synthetic.uniform(seed, "sample", *columns, n) < F.lit(fraction)
+    kept = F.filter(F.sequence(F.lit(1).cast("long"), "_copies"), draw)
+    return copies.withColumn("_copy", F.explode(kept)).select(*columns)
 
 
 # ------------------------------------------------------------------ entry points (spark, data_dir)

@@ -68,18 +68,16 @@ def export_to_database(
 ) -> dict[str, int]:
     """Append ``rows`` into one table per model (advertiser_id, date, product_reco, rank).
 
-    Ids are written as VARCHAR so leading zeros and case survive.  Connection settings
+    Ids are written as text of any length.  Connection settings
     come only from the caller.  Returns the number of rows inserted per model.
     """
     tables = tables or {m: m for m in MODELS}
-    opts = dict(properties)
-    opts.setdefault("createTableColumnTypes", "advertiser_id VARCHAR(64), product_reco VARCHAR(2048)")
     inserted = {}
     for model, table in tables.items():
         part = rows.where(F.col("model") == model).select("advertiser_id", "date", "product_reco", "rank")
         n = part.count()
         if n:
-            part.write.jdbc(url, table, mode="append", properties=opts)
+            part.write.jdbc(url, table, mode="append", properties=properties)
         inserted[model] = n
     return inserted
 

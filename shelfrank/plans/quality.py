@@ -495,7 +495,7 @@ def validate_log_rows_job(spark: SparkSession, data_dir: str, span_start=params.
                           span_end=params.LOG_SPAN_END) -> DataFrame:
     """Validate both logs (failing on a schema mismatch), write the clean rows and the
     quarantined rows with their reason, and return all rows with their reason."""
-    i = Inputs(spark, data_dir, checked=True)
+    i = Inputs(spark, data_dir, exact=True)
     rows = validate(_logs(i), i.catalogs(), span_start, span_end).persist(StorageLevel.MEMORY_AND_DISK)
     root = run_folder(spark, "validated")
     try:

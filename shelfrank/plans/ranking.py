@@ -101,7 +101,7 @@ def window_view_counts(
     """Views per active (advertiser_id, product_id) over R-days .. R-1, uncut."""
     active = active if active is not None else active_side(advertiser_ids)
     rows = product_views.where(in_window(reco_date, days)).select("advertiser_id", "product_id", "date")
-    return view_counts(keep_active(rows, active))
+    return keep_active(view_counts(rows), active)
 
 
 def window_ctr_scores(
@@ -110,7 +110,7 @@ def window_ctr_scores(
     """Impressions, clicks and ctr per active pair with at least one impression."""
     active = active if active is not None else active_side(advertiser_ids)
     rows = ads_views.where(in_window(reco_date, days)).select("advertiser_id", "product_id", "type", "date")
-    return ctr_scores(ad_counts(keep_active(rows, active)))
+    return keep_active(ctr_scores(ad_counts(rows)), active)
 
 
 def _stamp(ranked: DataFrame, reco_date) -> DataFrame:
@@ -268,7 +268,7 @@ def daily_rankings_job(spark: SparkSession, data_dir: str, ds=params.DS) -> Data
     root = run_folder(spark, "daily")
     return daily_run(
         spark,
-        Inputs(spark, data_dir, checked=True),
+        Inputs(spark, data_dir, exact=True),
         ds,
         out_root=root,
         history_root=f"{root}/history",
@@ -279,4 +279,4 @@ def daily_rankings_job(spark: SparkSession, data_dir: str, ds=params.DS) -> Data
 
 def filter_active_logs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the filtered logs into a fresh run folder and return them."""
-    return filter_active_logs_job(spark, Inputs(spark, data_dir, checked=True), run_folder(spark, "filtered"))
+    return filter_active_logs_job(spark, Inputs(spark, data_dir, exact=True), run_folder(spark, "filtered"))

@@ -20,13 +20,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 from pyspark.storagelevel import StorageLevel
 
 from shelfrank import schemas
-from shelfrank.sources.tables import CSV_NULL
+from shelfrank.sources.tables import CSV_NULL, LIKE_NULL
 
 HISTORY_FILE = StructType([f for f in schemas.RECO_HISTORY.fields if f.name not in ("model", "date")])
 RANKING_FILE = StructType([f for f in schemas.DAILY_RANKING.fields if f.name != "date"])
@@ -113,12 +113,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     as a quoted ``""``, so :func:`shelfrank.sources.tables.read_csv` reads back the same
     rows.
     """
-    cols = [
-        F.to_json(f.name).alias(f.name) if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name)
-        for f in df.schema.fields
-    ]
+    def as_text(f: StructField) -> Column:
+        if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+            return F.to_json(f.name).alias(f.name)
+        if isinstance(f.dataType, StringType):
+            like_null = F.concat(F.lit("\\"), f.name)
+            return F.when(F.col(f.name).rlike(LIKE_NULL), like_null).otherwise(F.col(f.name)).alias(f.name)
+        return F.col(f.name)
+
     (
-        df.select(*cols)
+        df.select(*map(as_text, df.schema.fields))
         .write.mode("overwrite")
         .option("header", True)
         .option("nullValue", CSV_NULL)

@@ -25,8 +25,11 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
-    """Return ``df`` with the declared column order, or raise :class:`SchemaMismatch`."""
+def check_schema(df: DataFrame, declared: StructType, name: str, exact: bool = False) -> DataFrame:
+    """Return ``df`` with the declared columns in their order, or raise :class:`SchemaMismatch`.
+
+    Further columns are left out; with ``exact`` they are a mismatch too.
+    """
     found = dict(_shape(df.schema))
     want = _shape(declared)
     problems = [
@@ -34,6 +37,8 @@ def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
         for col, typ in want
         if found.get(col) != typ
     ]
+    if exact:
+        problems += [f"{c}: not declared" for c in found if c not in declared.fieldNames()]
     if problems:
         raise SchemaMismatch(f"table {name!r} does not match its declared schema: " + "; ".join(problems))
     return df.select(*[c for c, _ in want])
@@ -43,32 +48,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, checked: bool = False) -> DataFrame:
-    """Read one input table ``<data_dir>/<name>.parquet`` with its declared schema.
-
-    With ``checked`` the stored schema is read from the file footers and compared with
-    the declared one first, failing on any difference; without it the declared schema
-    is imposed on the scan (a column of another type then fails the scan).
-    """
-    declared = schemas.INPUT_SCHEMAS[name]
-    path = table_path(data_dir, name)
-    if checked:
-        return check_schema(spark.read.parquet(path), declared, name)
-    return spark.read.schema(declared).parquet(path)
+def read_table(spark: SparkSession, data_dir: str, name: str, exact: bool = False) -> DataFrame:
+    """Read one input table ``<data_dir>/<name>.parquet``, checked against its declared schema."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return check_schema(stored, schemas.INPUT_SCHEMAS[name], name, exact)
 
 
 # Null marker of CSV exports (the text-export convention of several databases); on
 # read, an unquoted empty field is null too, and a quoted "" is an empty string.
 CSV_NULL = "\\N"
 
+# Texts that look like the marker are written with one more backslash.
+LIKE_NULL = r"^\\+N\z"
+
 
 def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV with a header, binding columns by name rather than by position.
 
     Every column is read as text and cast by name, so a reordered header cannot swap
     columns; with ANSI mode on, malformed values (a bad date, ``1.0`` as an integer)
-    fail the read instead of turning into nulls.  Numeric text is cast through
-    DOUBLE first so ranks written as ``1.0`` load as integers; array, map and struct
+    fail the read instead of turning into nulls.  Integers may be written as ``1.0``; array, map and struct
     columns are parsed from JSON text.  ``\\N`` and an unquoted empty field read as null,
     a quoted ``""`` as an empty string.  ``multi_line`` allows quoted values spanning lines; it reads
     each file in one task, so leave it off for large files without such values.
@@ -89,10 +88,12 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: b
         c = F.col(f.name)
         kind = f.dataType.simpleString()
         if kind in ("int", "bigint"):
-            c = c.cast("double").cast(f.dataType)
+            c = c.cast("decimal(38,18)").cast(f.dataType)
         elif kind.startswith(("array", "map", "struct")):
             c = F.from_json(c, f.dataType)
-        elif kind != "string":
+        elif kind == "string":
+            c = F.when(c.rlike(LIKE_NULL), F.substring(c, 2, 1 << 30)).otherwise(c)
+        else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
@@ -117,19 +118,19 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
-    checked: bool = False
+    exact: bool = False
 
     def advertiser_ids(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "advertiser_ids", self.checked)
+        return read_table(self.spark, self.data_dir, "advertiser_ids", self.exact)
 
     def catalogs(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "catalogs", self.checked)
+        return read_table(self.spark, self.data_dir, "catalogs", self.exact)
 
     def product_views(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "product_views", self.checked)
+        return read_table(self.spark, self.data_dir, "product_views", self.exact)
 
     def ads_views(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "ads_views", self.checked)
+        return read_table(self.spark, self.data_dir, "ads_views", self.exact)
 
     def reco_history(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "reco_history", self.checked)
+        return read_table(self.spark, self.data_dir, "reco_history", self.exact)

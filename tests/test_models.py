@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import data_dir
+from shelfrank import schemas
 from shelfrank.models import clicks, forecast, priors
 from shelfrank.plans import params
 from shelfrank.plans.ranking import window_ctr_scores
@@ -38,6 +39,15 @@ def test_fit_has_no_finite_maximum_without_clicks():
     assert priors.fit_beta_binomial([1], [10], [1]) == (None, None)
 
 
+def test_fit_follows_a_very_strong_prior():
+    # Made-up counts, spread six times as much as binomial draws.
+    n, c = np.full(2, 10**8), np.array([10**6 - 2437, 10**6 + 2437])
+    a, b = priors.fit_beta_binomial(c, n, np.ones(2))
+    assert 1e7 < a + b < 5e7 and abs(a / (a + b) - 0.01) < 1e-5
+    best = priors._loglik(a, b, c, n, np.ones(2))
+    assert all(priors._loglik(a * x, b * x, c, n, np.ones(2)) < best for x in (0.9, 1.1))
+
+
 def test_prior_fit_is_a_local_maximum(spark):
     d = data_dir()
     i = Inputs(spark, d)
@@ -116,6 +126,26 @@ def test_forecast_backtest_against_naive(spark):
     assert err <= 1.25 * base
 
 
+def test_forecast_covers_every_active_advertiser(spark):
+    # Made-up log: one advertiser viewed every day, one only long ago, one never, one inactive.
+    start = dt.date(2026, 4, 22)
+    days = [start - dt.timedelta(days=k) for k in range(1, 50)]
+    rows = [("daily", "p", d, None) for d in days for _ in range(4)] + [("old", "p", days[-1], None)] * 9 + [("off", "p", days[0], None)]
+    log = spark.createDataFrame(rows, schemas.PRODUCT_VIEWS)
+    active = spark.createDataFrame([("daily",), ("old",), ("never",), ("never",), (None,)], "advertiser_id string")
+    got = {}
+    for r in forecast.forecast(active, log, start).collect():
+        got.setdefault(r.advertiser_id, []).append(r.forecast_views)
+    assert {a: len(v) for a, v in got.items()} == {"daily": 7, "old": 7, "never": 7}
+    assert np.allclose(got["daily"], 4) and set(got["never"]) == {0.0} and max(got["old"]) < 0.5
+
+
+def test_days_without_a_log_are_no_examples(spark):
+    i = Inputs(spark, data_dir())
+    rows = clicks.examples(i.advertiser_ids(), i.product_views(), i.ads_views(), "2026-04-04", "2026-04-06")
+    assert {r.date.day for r in rows.select("date").distinct().collect()} == {4, 6}
+
+
 def test_digamma_and_trigamma_match_lgamma_derivatives():
     import math
 

@@ -31,6 +31,23 @@ def test_daily_rankings_plan(spark):
     assert "Python" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_no_log_is_shuffled_by_advertiser(spark):
+    i = Inputs(spark, data_dir())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        args = i.advertiser_ids(), i.product_views(), i.ads_views()
+        for df in (ranking.both_models(*args, params.RECO_DATE),
+                   backfill.range_rankings(*args, params.RANGE_START, params.RANGE_END)):
+            steps = df._jdf.queryExecution().executedPlan().toString().split("\n")
+            for at, step in enumerate(steps):
+                if "Exchange hashpartitioning(advertiser_id" in step and "product_id" not in step.split("),")[0]:
+                    source = next(s for s in steps[at:] if "HashAggregate" in s or "FileScan" in s)
+                    assert "HashAggregate" in source or "product_id" not in source
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_range_plan_spreads_aggregated_rows(spark):
     i = Inputs(spark, data_dir())
     plan = plan_of(backfill.range_rankings(i.advertiser_ids(), i.product_views(), i.ads_views(),

@@ -6,6 +6,7 @@ import pytest
 
 from comparing import assert_same, data_dir
 from shelfrank import schemas
+from shelfrank.functions.dates import as_of_day
 from shelfrank.plans import params, serving
 
 P = dict(as_of=params.AS_OF, n=params.TOP_N, model="top_product", day="2026-04-28")
@@ -95,9 +96,9 @@ def test_empty_store_statistics(spark):
 
 
 def test_lookups_default_to_today(spark):
-    today = spark.sql("SELECT current_date()").first()[0]
+    today = dt.datetime.now(dt.timezone.utc).date()
     loaded = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    # Made-up store rows dated relative to the session's current day.
+    # Made-up store rows dated relative to today's UTC date.
     rows = [
         ("top_ctr", "A1", today, "p1", 1.0, 1, loaded),
         ("top_ctr", "A1", today - dt.timedelta(days=1), "p2", 1.0, 1, loaded),
@@ -111,6 +112,18 @@ def test_lookups_default_to_today(spark):
     assert serving.advertiser_count(h, today + dt.timedelta(days=1)).first()[0] == 1
 
 
+def test_today_is_the_utc_date_in_any_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        days = set()
+        for other in ("Pacific/Kiritimati", "Pacific/Niue"):  # a day apart at any hour
+            spark.conf.set("spark.sql.session.timeZone", other)
+            days.add(spark.range(1).select(as_of_day()).first()[0])
+        assert len(days) == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_current_history_stats_ignore_superseded_loads(spark):
     first = dt.datetime(2026, 5, 2, 1, 50, tzinfo=dt.timezone.utc)
     again = dt.datetime(2026, 5, 2, 3, 0, tzinfo=dt.timezone.utc)

@@ -3,10 +3,13 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from comparing import data_dir, same_rows, spark_rows
 from shelfrank import schemas
 from shelfrank.sinks import store
-from shelfrank.sources.tables import read_csv, read_table
+from shelfrank.sources.tables import SchemaMismatch, read_csv, read_table
+
 
 def test_csv_round_trip_of_odd_tables(spark):
     folder = data_dir("odd")
@@ -47,3 +50,24 @@ def test_csv_from_other_writers_binds_columns_by_name(spark):
     assert sorted((r.rank, r.product_reco) for r in got) == [(1.0, "p1"), (2.0, None)]
     assert {(r.model, r.date, r.advertiser_id, r.load_id) for r in got} == {("top_ctr", dt.date(2026, 5, 2), "A1", 7)}
     assert {r.loaded_at for r in got} == {dt.datetime(2026, 5, 2, 1, 50)}
+
+
+def test_csv_keeps_large_integers_and_texts_like_the_null_marker(spark):
+    # Made-up rows for this test only.
+    rows = [("top_ctr", text, None, "p", 1.0, 9_000_000_000_000_000_001 + i, None)
+            for i, text in enumerate(["\\N", "\\\\N", "\\N\\N", "N", "\\", None, ""])]
+    history = spark.createDataFrame(rows, schemas.RECO_HISTORY)
+    out = tempfile.mkdtemp(prefix="csv-", dir=spark.conf.get("spark.checkpoint.dir"))
+    store.write_csv(history, f"{out}/history")
+    assert same_rows(spark_rows(read_csv(spark, f"{out}/history", schemas.RECO_HISTORY)), spark_rows(history))
+
+
+def test_tables_with_other_columns_are_refused(spark, tmp_path):
+    write = lambda name, columns: spark.range(1).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}/advertiser_ids.parquet")
+    write("renamed", ["'A' AS advertiser"])
+    write("more", ["'A' AS advertiser_id", "1 AS x"])
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, f"{tmp_path}/renamed", "advertiser_ids")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, f"{tmp_path}/more", "advertiser_ids", exact=True)
+    assert read_table(spark, f"{tmp_path}/more", "advertiser_ids").columns == ["advertiser_id"]
