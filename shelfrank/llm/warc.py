@@ -31,6 +31,9 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/offsets.txt"
 # Records are read in ranges of about so many bytes.
 RANGE_BYTES = 4 << 20
 
+# Ranges per reading task, on average.
+TASK_RANGES = 8
+
 
 def _record(page_id: int, url: str | None, payload: bytes, owner: int | None) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -197,7 +200,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=columns)
 
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-    ranges = archives.mapInPandas(locate, "path string, at long, size long").repartition("path", "at")
+    # the few bytes that name a range stand for megabytes, so the number of tasks is set here
+    ranges = archives.mapInPandas(locate, "path string, at long, size long")
+    ranges = ranges.repartition(1 + ranges.count() // TASK_RANGES, "path", "at")
     records = ranges.mapInPandas(
         read,
         "page_id long, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, "
