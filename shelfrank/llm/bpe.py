@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +25,9 @@ from shelfrank.llm.tables import corpus_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Fragments remembered per task; the memory is emptied when full, which changes no result.
-MEMO_SIZE = 1_000_000
+# Fragments remembered per task.  When there are more, only those of the texts at hand stay,
+# which changes no result.
+MEMO_SIZE = 500_000
 
 # Fragments with more characters are also cut inside their words.
 LONG = 100
@@ -53,7 +54,7 @@ class FragmentEncoder:
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         bpe = tokenizers.models.BPE
-        self.inner = tokenizers.Tokenizer(bpe(vocab=vocab, merges=merges))
+        self.inner = tokenizers.Tokenizer(bpe(vocab=vocab, merges=merges))  # for pieces that don't end a word
         self.last = tokenizers.Tokenizer(bpe(vocab=vocab, merges=merges, end_of_word_suffix=suffix))
         plain = (t.removesuffix(suffix) for t in vocab)
         self.neighbours = {t[i : i + 2] for t in plain for i in range(len(t) - 1)}
@@ -85,9 +86,10 @@ class FragmentEncoder:
         for text in texts:
             fragments = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
             out.append(fragments)
+        needed = set().union(*out)
         if len(self.known) > MEMO_SIZE:
-            self.known = {"": b""}
-        self._learn(list(set().union(*out) - self.known.keys()))
+            self.known = {f: self.known[f] for f in needed & self.known.keys()}
+        self._learn(list(needed - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, fragments)) for fragments in out]
 
 
@@ -95,6 +97,24 @@ def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _encoded(encoder: FragmentEncoder, texts: pd.Series) -> pd.Series:
+    parts = (texts[i : i + 500] for i in range(0, len(texts), 500))
+    return pd.Series([ids for part in parts for ids in encoder.encode(part)], dtype=object)
+
+
+def _decoder(path: str) -> Callable[[bytes | None], str]:
+    """A function from packed ids to text, as the tokenizer file defines it."""
+    import numpy as np
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    if tokenizer.decoder is None:  # then decoding joins the tokens with spaces
+        size = tokenizer.get_vocab_size(with_added_tokens=True)
+        tokens = [tokenizer.id_to_token(i) or "" for i in range(size)]
+        return lambda packed: " ".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
+    return lambda packed: tokenizer.decode(np.frombuffer(packed or b"", "<u4").tolist(), skip_special_tokens=False)
+
+
 def encode(text: Column, path: str) -> Column:
     """Packed token ids of ``text`` (binary).  Null and empty texts give no ids."""
 
@@ -102,35 +122,36 @@ def encode(text: Column, path: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = FragmentEncoder(path)
         for texts in batches:
-            parts = (texts[i : i + 500] for i in range(0, len(texts), 500))
-            yield pd.Series([ids for part in parts for ids in encoder.encode(part)], dtype=object)
+            yield _encoded(encoder, texts)
 
     return ids(text)
 
 
 def decode(ids: Column, path: str) -> Column:
-    """Text of packed token ids, special tokens included, as the tokenizer file defines it."""
+    """Text of packed token ids, special tokens included."""
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
-        import tokenizers
-
-        tokenizer = tokenizers.Tokenizer.from_file(path)
-        if tokenizer.decoder is None:  # then decoding joins the tokens with spaces
-            size = tokenizer.get_vocab_size(with_added_tokens=True)
-            tokens = [tokenizer.id_to_token(i) or "" for i in range(size)]
-            one = lambda packed: " ".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
-        else:
-            one = lambda packed: tokenizer.decode(
-                np.frombuffer(packed or b"", "<u4").tolist(), skip_special_tokens=False
-            )
+        read = _decoder(path)
         for packed in batches:
-            yield packed.map(one)
+            yield packed.map(read)
 
     return text(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """A struct of ``ids``, as :func:`encode` gives them, and ``decoded``, in one pass over the texts."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, read = FragmentEncoder(path), _decoder(path)
+        for texts in batches:
+            ids = _encoded(encoder, texts)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(read)})
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with ``ids`` (packed) and ``n_tokens``.
 
@@ -144,11 +165,11 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
 
 def token_report(docs: DataFrame, path: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for each document."""
-    return encode_documents(docs.select("doc_id", "text"), path).select(
+    return docs.select("doc_id", round_trip(F.col("text"), path).alias("coded")).select(
         "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

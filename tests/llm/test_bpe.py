@@ -44,6 +44,12 @@ def test_same_ids_and_text_as_the_tokenizer(spark):
 
 def test_report_has_digests(spark):
     path = bpe.tokenizer_path()
+    docs = documents(spark, odd_texts())
+    apart = docs.select("doc_id", bpe.encode(docs.text, path).alias("ids"))
+    apart = rows_by_id(apart.withColumn("decoded", bpe.decode(apart.ids, path)))
+    for i, r in rows_by_id(bpe.token_report(docs, path)).items():
+        assert r.ids_sha256 == hashlib.sha256(apart[i].ids).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(apart[i].decoded.encode()).hexdigest()
     row = bpe.token_report(documents(spark, {7: "Hello world"}), path).first()
     ids = Tokenizer.from_file(path).encode("Hello world", add_special_tokens=False).ids
     assert row.ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
