@@ -42,6 +42,10 @@ FULL = 65_535
 TILE = 1_500
 
 
+# Words whose hashes a task remembers; they are forgotten when there are more.
+HASHES_KEPT = 250_000
+
+
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         import hashlib
@@ -65,7 +69,7 @@ def shingles(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(hashes) > 1_000_000:
+    if len(hashes) > HASHES_KEPT:
         hashes.clear()
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(WORDS, len(h))
