@@ -97,9 +97,11 @@ def pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encoded(encoder: FragmentEncoder, texts: pd.Series) -> pd.Series:
-    parts = (texts[i : i + 500] for i in range(0, len(texts), 500))
-    return pd.Series([ids for part in parts for ids in encoder.encode(part)], dtype=object)
+def _encoded(encoder: FragmentEncoder, batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Packed ids of the texts, some hundred at a time, so that few wait in memory."""
+    for texts in batches:
+        for i in range(0, len(texts), 500):
+            yield pd.Series(encoder.encode(texts[i : i + 500]), dtype=object)
 
 
 def _decoder(path: str) -> Callable[[bytes | None], str]:
@@ -120,9 +122,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = FragmentEncoder(path)
-        for texts in batches:
-            yield _encoded(encoder, texts)
+        yield from _encoded(FragmentEncoder(path), batches)
 
     return ids(text)
 
@@ -144,9 +144,8 @@ def round_trip(text: Column, path: str) -> Column:
 
     @F.pandas_udf("ids binary, decoded string")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder, read = FragmentEncoder(path), _decoder(path)
-        for texts in batches:
-            ids = _encoded(encoder, texts)
+        read = _decoder(path)
+        for ids in _encoded(FragmentEncoder(path), batches):
             yield pd.DataFrame({"ids": ids, "decoded": ids.map(read)})
 
     return both(text)
