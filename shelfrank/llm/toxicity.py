@@ -51,12 +51,16 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
 
 
-def _telling(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray, least: int, ratio: float) -> np.ndarray:
+def _telling(
+    owner: np.ndarray, word: np.ndarray, features: np.ndarray, toxic: np.ndarray, least: int, ratio: float
+) -> np.ndarray:
     """Which features are in ``least`` toxic documents or more, and ``ratio`` times as common there as elsewhere."""
-    seen = _distinct(owner.astype(np.int64) * BUCKETS + feature)
-    is_toxic = toxic[seen // BUCKETS] > 0
-    bad = np.bincount(seen[is_toxic] % BUCKETS, minlength=BUCKETS)
-    good = np.bincount(seen[~is_toxic] % BUCKETS, minlength=BUCKETS)
+    bad, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for column in features.T:  # one kind of feature at a time, to save memory
+        seen = _distinct(owner.astype(np.int64) * BUCKETS + column[word])
+        is_toxic = toxic[seen // BUCKETS] > 0
+        bad += np.bincount(seen[is_toxic] % BUCKETS, minlength=BUCKETS)
+        good += np.bincount(seen[~is_toxic] % BUCKETS, minlength=BUCKETS)
     n_bad = toxic.sum()
     return (bad >= least) & ((bad + 0.5) / (n_bad + 1) >= ratio * (good + 0.5) / (len(toxic) - n_bad + 1))
 
@@ -84,9 +88,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, steps: int = 300, rate: floa
     sentence_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     features = np.array([word_features(w) for w in vocabulary], dtype=np.int32).reshape(-1, FEATURES)
     held = _distinct(owner[sentence_of].astype(np.int64) * len(features) + word)
-    kept = _telling(
-        np.repeat(held // max(len(features), 1), FEATURES), features[held % max(len(features), 1)].ravel(), toxic, 3, 3.0
-    )
+    kept = _telling(held // max(len(features), 1), held % max(len(features), 1), features, toxic, 3, 3.0)
     # every (sentence, feature) pair with a weight to fit
     live = kept[features].any(axis=1)[word]
     pair_sentence = np.repeat(sentence_of[live], FEATURES)
