@@ -293,15 +293,20 @@ def backfill_history(
     """Append rankings for every (model, date) of [start, end] the store lacks.
 
     The rankings of all missing pairs are computed in one plan and checkpointed to
-    the reliable checkpoint folder; each date is then appended by its own write job
-    (its own commit), so a stop loses at most the date being written and a rerun
-    finds only the dates still missing.  Returns the rows appended.
+    the reliable checkpoint folder, from the log days that these pairs need; each date is
+    then appended by its own commit, so a stop loses at most the date being written and a
+    rerun finds only the dates still missing.  Returns the rows appended.
     """
     missing = missing_pairs(store.read_history(spark, history_root), start, end)
     todo = sorted({d for ds in missing.values() for d in ds})
+
+    def needed(log: DataFrame, model: str) -> DataFrame:
+        before = {d - _dt.timedelta(days=n) for d in missing[model] for n in range(1, days + 1)}
+        return log.where(F.col("date").isin(sorted(before)))
+
     rows = range_rankings(
-        inputs.advertiser_ids(), inputs.product_views(), inputs.ads_views(), start, end, days, k,
-        dates_by_model=missing,
+        inputs.advertiser_ids(), needed(inputs.product_views(), TOP_PRODUCT), needed(inputs.ads_views(), TOP_CTR),
+        start, end, days, k, dates_by_model=missing,
     ).checkpoint(eager=True)
     for d in todo:
         load_id = load_id_base + (d - _dt.date(1970, 1, 1)).days

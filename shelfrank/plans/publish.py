@@ -1,10 +1,11 @@
 """Publishing a day's rankings: append a load, upsert a date, export to a database.
 
-The history store is partitioned by model and date (see :mod:`shelfrank.sinks.store`):
+The history store grows by loads that count once they are committed (see
+:mod:`shelfrank.sinks.store`):
 
-* append adds a new load (both models in one write job, so one job commit);
-* upsert replaces everything stored for the date with the new rows (dynamic partition
-  overwrite; an empty result clears the date), so reruns converge to one copy;
+* append adds a new load, both models in one commit;
+* upsert commits the new rows in place of everything stored for the date (an empty result
+  clears the date), so reruns converge to one copy;
 * export copies the day's rows to relational serving tables through JDBC, skipping a
   model whose date the target already holds.  JDBC writes commit per partition, so an
   interrupted export can leave part of a day in the target; rerunning skips that model

@@ -197,13 +197,11 @@ def daily_run(
     1. validate ``ds`` (a bad date fails before anything is written);
     2. write the filtered logs;
     3. rank both models for R = ds + 1 from the filtered logs (the window's date range
-       is pushed to the Parquet scan) and write each model's ranking for R, replacing
-       earlier output for R;
-    4. publish both rankings to the history store in one write job, replacing the
+       is pushed to the Parquet scan) and write their rankings, replacing earlier output
+       for R;
+    4. publish both written rankings to the history store in one commit, replacing the
        date, so a rerun for the same ``ds`` leaves one copy of R.
 
-    Steps 3 and 4 write from one persisted copy of the rankings.
-
     Returns the published rows of R.
     """
     reco_date = parse_day(ds) + _dt.timedelta(days=1)
@@ -214,10 +212,13 @@ def daily_run(
     ranked = ranked.unionByName(
         as_rankings(rank_ctr(ctr_scores(ad_counts(av.where(in_window(reco_date, days)))), reco_date, k), TOP_CTR)
     )
-    store.publish_day(ranked, f"{out_root}/rankings", history_root, [reco_date], MODELS, load_id, loaded_at)
+    store.write_rankings(ranked, f"{out_root}/rankings", [reco_date], MODELS)
+    of_day = F.col("date") == F.lit(reco_date)
+    written = store.read_rankings(spark, f"{out_root}/rankings").where(of_day)
+    store.upsert_history(written, history_root, [reco_date], load_id, loaded_at)
     return (
         store.read_history(spark, history_root)
-        .where(F.col("date") == F.lit(reco_date))
+        .where(of_day)
         .select("model", "advertiser_id", "date", "product_reco", F.col("rank").cast("int").alias("rank"))
     )
 
@@ -264,11 +265,13 @@ def daily_top_ctr_job(
 
 
 def daily_rankings_job(spark: SparkSession, data_dir: str, ds=params.DS) -> DataFrame:
-    """The daily run for ``ds`` into a fresh run folder; returns the published rows."""
-    root = run_folder(spark, "daily")
+    """The daily run for ``ds``, published into a copy of the history; returns the day's rows there."""
+    parse_day(ds)
+    inputs, root = Inputs(spark, data_dir, exact=True), run_folder(spark, "daily")
+    store.import_history(inputs.reco_history(), f"{root}/history")
     return daily_run(
         spark,
-        Inputs(spark, data_dir, exact=True),
+        inputs,
         ds,
         out_root=root,
         history_root=f"{root}/history",

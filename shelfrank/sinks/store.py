@@ -1,99 +1,75 @@
-"""Partitioned Parquet publishing: filtered logs, daily rankings and the history store.
+"""Publishing: filtered logs, daily rankings, the history store and CSV exports.
 
-Layouts (Hive-style partition folders, so readers prune by model and date):
+Layouts:
 
-* filtered logs:  ``<root>/filtered/log=<log>/``  sorted by date within each file
-* daily rankings: ``<root>/model=<m>/date=<d>/``  columns advertiser_id, product_id, rank
-* history store:  ``<root>/model=<m>/date=<d>/``  columns advertiser_id, product_reco,
-  rank (DOUBLE, as loaded), load_id, loaded_at
+* filtered logs: ``<root>/filtered/log=<log>/``, sorted by date within each file
+* rankings and history: ``<root>/rows/load=<load>/model=<m>/date=<d>/`` and ``<root>/commits/``
 
-Replacing a date uses Spark's dynamic partition overwrite: one write job stages the
-new files and swaps in exactly the partitions it produced at job commit, leaving all
-other partitions untouched.  A partition whose new content is empty gets no staged
-files, so it is replaced explicitly by an empty overwrite of that partition folder.
-Rerunning any of these writes yields the same final files, so a job stopped at any
-point is repaired by running it again.
+Rankings and history grow by loads.  A load first writes its rows to a folder of its own,
+then one file in ``commits`` that names the load and the models and dates whose earlier
+rows it replaces.  Readers count only loads with such a record, so a load appears whole,
+both models at once, or not at all.  A load that stopped before its record leaves a folder
+that nothing reads, and is simply run again.  One load is published at a time.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
-from pyspark.storagelevel import StorageLevel
 
 from shelfrank import schemas
-from shelfrank.sources.tables import CSV_NULL, LIKE_NULL
+from shelfrank.sources.tables import CSV_NULL, LIKE_NULL, read_or_empty
 
 HISTORY_FILE = StructType([f for f in schemas.RECO_HISTORY.fields if f.name not in ("model", "date")])
 RANKING_FILE = StructType([f for f in schemas.DAILY_RANKING.fields if f.name != "date"])
 
+# A load's record: later turns replace earlier ones.
+MODEL_DAY = StructType().add("model", "string").add("date", "date")
+COMMIT = StructType().add("turn", "long").add("load", "string").add("replaces", ArrayType(MODEL_DAY))
 
-def _partition_path(root: str, keys: dict[str, object]) -> str:
-    return root.rstrip("/") + "".join(f"/{k}={v}" for k, v in keys.items())
+# ---------------------------------------------------------------- loads
 
 
-def replace_partitions(
-    df: DataFrame,
-    root: str,
-    partition_cols: list[str],
-    expected: Iterable[dict[str, object]],
-    file_schema: StructType,
-) -> None:
-    """Make ``root`` hold exactly ``df``'s rows in each of the ``expected`` partitions.
-
-    ``df`` (rankings: at most k rows per advertiser and date, small next to the logs)
-    is clustered by the partition columns, so each partition is written by one task as
-    one file, and persisted so the partition list and the write read the same rows;
-    recomputing it after an executor loss gives the same rows because rankings break
-    every tie.  Partitions with rows are swapped in by one dynamic-overwrite job;
-    expected partitions without rows are overwritten with an empty file set.
-    """
-    df = df.repartition(*partition_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitions(df, produced_partitions(df, partition_cols), root, partition_cols, expected, file_schema)
-    finally:
-        df.unpersist()
+def _commit(spark: SparkSession, root: str, load: str, replaces: list[tuple[str, _dt.date]]) -> None:
+    """Make a written load count, by a record in one file."""
+    last = read_or_empty(spark, f"{root}/commits", COMMIT).agg(F.max("turn")).first()[0]
+    days = F.array(*[F.struct(F.lit(m), F.lit(d)) for m, d in replaces])
+    values = zip(COMMIT.fields, (F.lit((last or 0) + 1), F.lit(load), days))
+    record = spark.range(1, numPartitions=1).select(*[v.cast(f.dataType).alias(f.name) for f, v in values])
+    record.write.mode("append").parquet(f"{root}/commits")
 
 
-def produced_partitions(df: DataFrame, partition_cols: list[str]) -> set[tuple[str, ...]]:
-    """The distinct partition values of ``df`` (a handful of rows reach the driver)."""
-    return {tuple(str(r[c]) for c in partition_cols) for r in df.select(*partition_cols).distinct().collect()}
+def publish(rows: DataFrame, root: str, replaces: Iterable[tuple[str, _dt.date]] = ()) -> None:
+    """Add ``rows`` (with ``model`` and ``date``) to the store at ``root`` as one load.
 
-
-def write_partitions(
-    df: DataFrame,
-    produced: set[tuple[str, ...]],
-    root: str,
-    partition_cols: list[str],
-    expected: Iterable[dict[str, object]],
-    file_schema: StructType,
-) -> None:
-    """Swap in ``df``'s partitions and empty the ``expected`` ones it does not produce."""
-    spark = df.sparkSession
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(root)
+    Earlier rows of each (model, date) in ``replaces`` stop counting, also where ``rows``
+    has none for it.  Rows of a model and date are written together, large ones by several tasks.
+    """
+    root, load = root.rstrip("/"), str(uuid.uuid4())
+    together = rows.hint("rebalance", F.col("model"), F.col("date"))
+    together.write.partitionBy("model", "date").parquet(f"{root}/rows/load={load}")
+    _commit(rows.sparkSession, root, load, list(replaces))
+
+
+def read_published(spark: SparkSession, root: str, file_schema: StructType) -> DataFrame:
+    """Rows of the store at ``root`` that count now; filters on model and date prune folders."""
+    root = root.rstrip("/")
+    commits = read_or_empty(spark, f"{root}/commits", COMMIT)
+    schema = StructType([*file_schema.fields]).add("load", "string").add("model", "string").add("date", "date")
+    replaced = commits.select("turn", F.inline("replaces")).groupBy("model", "date").agg(F.max("turn").alias("since"))
+    return (
+        read_or_empty(spark, f"{root}/rows", schema)
+        .join(commits.select("load", "turn"), "load")
+        .join(replaced, ["model", "date"], "left")
+        .where("since is null or turn >= since")
+        .drop("load", "turn", "since")
     )
-    for keys in expected:
-        if tuple(str(keys[c]) for c in partition_cols) not in produced:
-            spark.createDataFrame([], file_schema).write.mode("overwrite").parquet(_partition_path(root, keys))
-
-
-def read_partitioned(
-    spark: SparkSession, root: str, file_schema: StructType, partition_cols: list[str]
-) -> DataFrame:
-    """Read a partitioned folder with a fixed schema (works on an empty store too)."""
-    part_types = {"model": "string", "date": "date", "log": "string"}
-    full = StructType(list(file_schema.fields))
-    for c in partition_cols:
-        full = full.add(c, part_types.get(c, "string"))
-    return spark.read.schema(full).option("basePath", root).parquet(root)
 
 
 # ---------------------------------------------------------------- CSV exports
@@ -152,8 +128,7 @@ def write_filtered_logs(logs: DataFrame, root: str) -> str:
 
 def read_filtered_logs(spark: SparkSession, root: str) -> DataFrame:
     """The filtered logs as one LOG_ROWS table; filters on ``log`` prune folders."""
-    file_schema = StructType([f for f in schemas.LOG_ROWS.fields if f.name != "log"])
-    return read_partitioned(spark, f"{root.rstrip('/')}/filtered", file_schema, ["log"]).select(
+    return spark.read.schema(schemas.LOG_ROWS).parquet(f"{root.rstrip('/')}/filtered").select(
         *schemas.LOG_ROWS.fieldNames()
     )
 
@@ -161,42 +136,15 @@ def read_filtered_logs(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- daily rankings
 
 
-def _ranking_file(rankings: DataFrame) -> DataFrame:
-    return rankings.select("advertiser_id", F.col("product_reco").alias("product_id"), "rank", "model", "date")
-
-
 def write_rankings(rankings: DataFrame, root: str, dates: Iterable[_dt.date], models: Iterable[str]) -> None:
-    """Publish rankings (model, advertiser_id, date, product_reco, rank), replacing each
-    (model, date) of ``models`` x ``dates``; empty results clear their partition."""
-    expected = [{"model": m, "date": d} for m in models for d in dates]
-    replace_partitions(_ranking_file(rankings), root, ["model", "date"], expected, RANKING_FILE)
-
-
-def publish_day(
-    rankings: DataFrame,
-    rankings_root: str,
-    history_root: str,
-    dates: Iterable[_dt.date],
-    models: Iterable[str],
-    load_id: int,
-    loaded_at: _dt.datetime,
-) -> None:
-    """Write the day's ranking files and replace the day in the history store, both from
-    one persisted copy of the rankings (computed once)."""
-    cols = ["model", "date"]
-    expected = [{"model": m, "date": d} for m in models for d in dates]
-    ranked = rankings.repartition(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        produced = produced_partitions(ranked, cols)
-        write_partitions(_ranking_file(ranked), produced, rankings_root, cols, expected, RANKING_FILE)
-        write_partitions(_as_loaded(ranked, load_id, loaded_at), produced, history_root, cols, expected,
-                         HISTORY_FILE)
-    finally:
-        ranked.unpersist()
+    """Publish rankings (model, advertiser_id, date, product_reco, rank) in place of all
+    that the store holds for ``models`` and ``dates``."""
+    rows = rankings.select("advertiser_id", F.col("product_reco").alias("product_id"), "rank", "model", "date")
+    publish(rows, root, product(models, dates))
 
 
 def read_rankings(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, root, RANKING_FILE, ["model", "date"]).select(
+    return read_published(spark, root, RANKING_FILE).select(
         "model", "advertiser_id", "date", F.col("product_id").alias("product_reco"), "rank"
     )
 
@@ -217,16 +165,13 @@ def _as_loaded(rankings: DataFrame, load_id: int, loaded_at: _dt.datetime) -> Da
 
 
 def import_history(history: DataFrame, root: str) -> None:
-    """Write an existing history table (RECO_HISTORY columns) as a partitioned store."""
-    history.select(*HISTORY_FILE.fieldNames(), "model", "date").write.mode("overwrite").partitionBy(
-        "model", "date"
-    ).parquet(root)
+    """Add an existing history table (RECO_HISTORY columns) to the store, as one load."""
+    publish(history.select(*schemas.RECO_HISTORY.fieldNames()), root)
 
 
 def append_history(rankings: DataFrame, root: str, load_id: int, loaded_at: _dt.datetime) -> None:
-    """Append one load: both models' rows in a single write job, so one job commit
-    publishes them together and a failed job publishes nothing."""
-    _as_loaded(rankings, load_id, loaded_at).write.mode("append").partitionBy("model", "date").parquet(root)
+    """Add both models' rows to the store; earlier rows of their dates stay."""
+    publish(_as_loaded(rankings, load_id, loaded_at), root)
 
 
 def upsert_history(
@@ -238,12 +183,9 @@ def upsert_history(
     models: Iterable[str] = ("top_product", "top_ctr"),
 ) -> None:
     """Replace everything the store holds for ``dates`` (all ``models``) with ``rankings``."""
-    expected = [{"model": m, "date": d} for m in models for d in dates]
-    replace_partitions(_as_loaded(rankings, load_id, loaded_at), root, ["model", "date"], expected, HISTORY_FILE)
+    publish(_as_loaded(rankings, load_id, loaded_at), root, product(models, dates))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The store as a RECO_HISTORY table."""
-    return read_partitioned(spark, root, HISTORY_FILE, ["model", "date"]).select(
-        *schemas.RECO_HISTORY.fieldNames()
-    )
+    return read_published(spark, root, HISTORY_FILE).select(*schemas.RECO_HISTORY.fieldNames())

@@ -54,6 +54,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, exact: bool = Fals
     return check_schema(stored, schemas.INPUT_SCHEMAS[name], name, exact)
 
 
+def read_or_empty(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``root`` with ``schema``; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
+    except Exception as err:  # a table that does not exist yet reads as empty
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
+            return spark.range(0).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        raise
+
+
 # Null marker of CSV exports (the text-export convention of several databases); on
 # read, an unquoted empty field is null too, and a quoted "" is an empty string.
 CSV_NULL = "\\N"
