@@ -16,6 +16,7 @@ from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, is_click
 from shelfrank.operators.history import current_history
 from shelfrank.plans import params
 from shelfrank.plans.serving import CURRENT_HISTORY_SQL
+from shelfrank.sinks import store
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
@@ -368,12 +369,12 @@ def hit_rate_by_day(per_list: DataFrame) -> DataFrame:
 
 
 def history_latest_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the store compacted into a fresh folder, partitioned by model and date;
-    returns the compacted rows (compacting them again changes nothing)."""
+    """Write the current history to a fresh store, without replaced loads and repeated rows,
+    and return its rows (compacting them again changes nothing)."""
     root = f"{run_folder(spark, 'compact')}/history"
-    compact(Inputs(spark, data_dir).reco_history()).write.mode("overwrite").partitionBy("model", "date").parquet(root)
-    out = spark.read.parquet(root)
-    return out.select("model", "advertiser_id", "date", "product_reco", "rank", "load_id", "loaded_at")
+    current = compact(Inputs(spark, data_dir).reco_history())
+    store.import_history(current.withColumn("rank", F.col("rank").cast("double")), root)
+    return store.read_history(spark, root).withColumn("rank", F.col("rank").cast("int"))
 
 
 def history_reload_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:

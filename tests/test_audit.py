@@ -28,6 +28,10 @@ def test_against_sql(spark, fn, sql, sf):
     assert_same(getattr(audit, fn)(spark, d), sql, d)
 
 
+def test_latest_loads_have_whole_ranks(spark):
+    assert dict(audit.history_latest_loads_job(spark, data_dir("sf0.001")).dtypes)["rank"] == "int"
+
+
 def test_compaction_is_idempotent(spark):
     from shelfrank.sources.tables import Inputs
 
