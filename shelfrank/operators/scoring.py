@@ -68,12 +68,12 @@ def spread_to_reco_dates(
     daily: DataFrame,
     start: str | _dt.date,
     end: str | _dt.date,
-    days: int = 7,
+    days: int | Column = 7,
     first_col: Column | None = None,
 ) -> DataFrame:
     """Add ``reco_date``: every date in [start, end] whose window covers the row's ``date``.
 
-    A row dated d counts for d+1 .. d+days.  ``first_col``, when given, is an
+    A row dated d counts for d+1 .. d+days; ``days`` may differ by row.  ``first_col``, when given, is an
     additional lower bound per row (used for point-in-time runs: a row only counts
     for runs that started after it arrived).
     """

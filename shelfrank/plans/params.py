@@ -38,3 +38,8 @@ UPSERT_LOADED_AT = _dt.datetime(2026, 5, 2, 2, 0, 0, tzinfo=_dt.timezone.utc)
 # Valid span of log dates, used by validation.
 LOG_SPAN_START = "2026-03-01"
 LOG_SPAN_END = "2026-05-01"
+
+# Window lengths that the back-test compares, and its first recommendation date: the first
+# whose longest window lies within the logs.
+BACKTEST_WINDOWS = (1, 3, 7, 14, 28)
+BACKTEST_START = "2026-03-29"

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -85,6 +86,9 @@ LOG_ROWS = StructType(
     ]
 )
 
+# Both logs after repair of their values.
+REPAIRED_LOG_ROWS = StructType([*LOG_ROWS.fields, StructField("repaired", BooleanType())])
+
 INPUT_SCHEMAS = {
     "advertiser_ids": ADVERTISER_IDS,
     "catalogs": CATALOGS,
