@@ -104,10 +104,12 @@ def all_advertisers_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_log_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ad log in date order with positions (files in order, each sorted) and
-    return it."""
+    """Write the ad log in date order with positions and return it.
+
+    Files hold the rows in order, each file going on where the one before ends.
+    """
     root = f"{run_folder(spark, 'sorted')}/ads_views"
-    positioned(Inputs(spark, data_dir).ads_views()).orderBy("position").write.mode("overwrite").parquet(root)
+    positioned(Inputs(spark, data_dir).ads_views()).write.parquet(root)
     return spark.read.parquet(root)
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
-from pyspark.storagelevel import StorageLevel
 
 from shelfrank import schemas
 from shelfrank.functions.dates import parse_day, run_start, utc_day
@@ -496,17 +495,12 @@ def validate_log_rows_job(spark: SparkSession, data_dir: str, span_start=params.
     """Validate both logs (failing on a schema mismatch), write the clean rows and the
     quarantined rows with their reason, and return all rows with their reason."""
     i = Inputs(spark, data_dir, exact=True)
-    rows = validate(_logs(i), i.catalogs(), span_start, span_end).persist(StorageLevel.MEMORY_AND_DISK)
     root = run_folder(spark, "validated")
-    try:
-        rows.where(F.col("reason") == "ok").drop("reason").write.mode("overwrite").parquet(f"{root}/clean")
-        rows.where(F.col("reason") != "ok").write.mode("overwrite").parquet(f"{root}/quarantine")
-    finally:
-        rows.unpersist()
-    clean = spark.read.schema(schemas.LOG_ROWS).parquet(f"{root}/clean").withColumn("reason", F.lit("ok"))
-    quarantined = StructType(schemas.LOG_ROWS.fields + [StructField("reason", StringType())])
-    quarantine = spark.read.schema(quarantined).parquet(f"{root}/quarantine")
-    return clean.unionByName(quarantine).select(*schemas.LOG_ROWS.fieldNames(), "reason")
+    outcome = F.when(F.col("reason") == "ok", "clean").otherwise("quarantine")
+    rows = validate(_logs(i), i.catalogs(), span_start, span_end).withColumn("outcome", outcome)
+    rows.write.partitionBy("outcome").parquet(root)
+    stored = StructType(schemas.LOG_ROWS.fields + [StructField("reason", StringType())])
+    return spark.read.schema(stored).parquet(root).select(*stored.fieldNames())
 
 
 def log_quality_report_query(spark: SparkSession, data_dir: str, span_start=params.LOG_SPAN_START,

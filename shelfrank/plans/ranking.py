@@ -174,11 +174,9 @@ def filtered_logs(advertiser_ids: DataFrame, product_views: DataFrame, ads_views
 
 
 def filter_active_logs_job(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
-    """Write both filtered logs in one job (replacing earlier ones) and return them."""
-    store.write_filtered_logs(
-        filtered_logs(inputs.advertiser_ids(), inputs.product_views(), inputs.ads_views()), out_root
-    )
-    return store.read_filtered_logs(spark, out_root)
+    """Write both filtered logs in one job, to a new folder under ``out_root``, and return them."""
+    logs = filtered_logs(inputs.advertiser_ids(), inputs.product_views(), inputs.ads_views())
+    return store.read_filtered_logs(spark, store.write_filtered_logs(logs, out_root))
 
 
 def daily_run(

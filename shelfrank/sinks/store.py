@@ -2,7 +2,7 @@
 
 Layouts:
 
-* filtered logs: ``<root>/filtered/log=<log>/``, sorted by date within each file
+* filtered logs: ``<root>/filtered/<run>/log=<log>/``, sorted by date within each file
 * rankings and history: ``<root>/rows/load=<load>/model=<m>/date=<d>/`` and ``<root>/commits/``
 
 Rankings and history grow by loads.  A load first writes its rows to a folder of its own,
@@ -79,7 +79,7 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``df``: a header row in every part file,
+    """Write ``df`` to a new CSV folder at ``path``: a header row in every part file,
     no index column, one part file per task (no shuffle to a single writer).
 
     Values keep their leading and trailing spaces (Spark trims them by default when
@@ -99,8 +99,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     (
         df.select(*map(as_text, df.schema.fields))
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
+        .option("escape", '"')
         .option("nullValue", CSV_NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -113,7 +113,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_filtered_logs(logs: DataFrame, root: str) -> str:
-    """Replace the filtered logs at ``<root>/filtered`` with ``logs`` (LOG_ROWS shape).
+    """Write ``logs`` (LOG_ROWS shape) to a new folder under ``<root>/filtered`` and return its path.
 
     Both logs are written by one job, one folder per log (``log=<name>``).  Each task
     sorts its rows by date before writing (no shuffle), so every Parquet row group
@@ -121,16 +121,14 @@ def write_filtered_logs(logs: DataFrame, root: str) -> str:
     pushed-down date filter.  Partitioning by date would instead make every task write
     one small file per date it sees, late rows included.
     """
-    path = f"{root.rstrip('/')}/filtered"
-    logs.sortWithinPartitions("date").write.mode("overwrite").partitionBy("log").parquet(path)
+    path = f"{root.rstrip('/')}/filtered/{uuid.uuid4()}"
+    logs.sortWithinPartitions("date").write.partitionBy("log").parquet(path)
     return path
 
 
-def read_filtered_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The filtered logs as one LOG_ROWS table; filters on ``log`` prune folders."""
-    return spark.read.schema(schemas.LOG_ROWS).parquet(f"{root.rstrip('/')}/filtered").select(
-        *schemas.LOG_ROWS.fieldNames()
-    )
+def read_filtered_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The filtered logs at ``path`` as one LOG_ROWS table; filters on ``log`` prune folders."""
+    return spark.read.schema(schemas.LOG_ROWS).parquet(path).select(*schemas.LOG_ROWS.fieldNames())
 
 
 # ---------------------------------------------------------------- daily rankings

@@ -8,9 +8,11 @@ applied afterwards are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,17 +84,54 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: b
     a quoted ``""`` as an empty string.  ``multi_line`` allows quoted values spanning lines; it reads
     each file in one task, so leave it off for large files without such values.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+    raw = _csv_reader(spark, multi_line).option("header", True).csv(path)
+    _column_places(raw.columns, declared, path)
+    return _typed(raw, declared)
+
+
+def read_csv_delivery(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Read all CSV files in and under the folder ``path``, each with a header and an order of columns of its own.
+
+    Values are read as by :func:`read_csv` and may span lines, so each file is read by one task.
+    A file that lacks a column, or holds a value that can't be cast, fails the read.  Files
+    have no columns besides the declared ones.
+    """
+    names = declared.fieldNames()
+    texts = ", ".join(f"`{name}` string" for name in names)
+
+    def by_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path, places = None, []
+        for batch in batches:
+            for file, rows in batch.groupby("_file", sort=False):
+                if file != path:  # a file's rows come in order, its header first
+                    path, places = file, _column_places(rows.iloc[0, :-1].tolist(), declared, file)
+                    rows = rows.iloc[1:]
+                ordered = rows.iloc[:, places]
+                yield ordered.set_axis(names, axis=1)
+
+    cells = _csv_reader(spark, multi_line=True).option("recursiveFileLookup", True).schema(texts).csv(path)
+    return _typed(cells.select("*", F.col("_metadata.file_path").alias("_file")).mapInPandas(by_header, texts), declared)
+
+
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return (
+        spark.read.option("inferSchema", False)
         .option("nullValue", CSV_NULL)
         .option("emptyValue", "")
+        .option("escape", '"')
         .option("multiLine", multi_line)
-        .csv(path)
     )
-    missing = [f.name for f in declared.fields if f.name not in raw.columns]
+
+
+def _column_places(header: list[str], declared: StructType, path: str) -> list[int]:
+    missing = [name for name in declared.fieldNames() if name not in header]
     if missing:
         raise SchemaMismatch(f"CSV {path!r} lacks columns {missing}")
+    return [header.index(name) for name in declared.fieldNames()]
+
+
+def _typed(raw: DataFrame, declared: StructType) -> DataFrame:
+    """Columns of text cast to their declared types."""
     cols = []
     for f in declared.fields:
         c = F.col(f.name)

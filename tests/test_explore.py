@@ -23,7 +23,10 @@ def test_all_advertisers(spark):
 
 def test_sort_log_by_date(spark):
     d = data_dir("sf0.001")
-    assert_same(explore.sort_log_by_date_job(spark, d), explore.SORT_LOG_BY_DATE_SQL, d)
+    written = explore.sort_log_by_date_job(spark, d)
+    assert_same(written, explore.SORT_LOG_BY_DATE_SQL, d)
+    in_file_order = [r.position for path in sorted(written.inputFiles()) for r in spark.read.parquet(path).collect()]
+    assert in_file_order == sorted(in_file_order)
 
 
 def test_head_log(spark):

@@ -4,11 +4,12 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from comparing import data_dir, same_rows, spark_rows
 from shelfrank import schemas
 from shelfrank.sinks import store
-from shelfrank.sources.tables import SchemaMismatch, read_csv, read_table
+from shelfrank.sources.tables import SchemaMismatch, read_csv, read_csv_delivery, read_table
 
 
 def test_csv_round_trip_of_odd_tables(spark):
@@ -71,3 +72,24 @@ def test_tables_with_other_columns_are_refused(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         read_table(spark, f"{tmp_path}/more", "advertiser_ids", exact=True)
     assert read_table(spark, f"{tmp_path}/more", "advertiser_ids").columns == ["advertiser_id"]
+
+
+def test_delivery_binds_columns_by_each_files_header(spark):
+    # Made-up rows for this test only.
+    at = dt.datetime(2026, 4, 1, 1, 2, 3, 4567, tzinfo=dt.timezone.utc)
+    texts = ["", None, "NA", "null", "\\N", "\\", "a\\", '\\"', '"', 'x","y', " p ", "\t", "007", "a\nb", "a\r\nb\r", "é,ß", "#1", "'"]
+    rows = [(t, texts[-1 - n], "click", dt.date(2026, 4, 1), at) for n, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, schemas.ADS_VIEWS)
+    out = tempfile.mkdtemp(prefix="csv-", dir=spark.conf.get("spark.checkpoint.dir"))
+    store.write_csv(df.coalesce(1), f"{out}/ads/a")
+    store.write_csv(df.select(*reversed(df.columns)), f"{out}/ads/b")
+    back = read_csv_delivery(spark, f"{out}/ads", schemas.ADS_VIEWS)
+    assert same_rows(spark_rows(back), rows + rows)
+    store.write_csv(df.select("advertiser_id").coalesce(1), f"{out}/ids")
+    assert same_rows(spark_rows(read_csv_delivery(spark, f"{out}/ids", schemas.ADVERTISER_IDS)), [(t,) for t in texts])
+    store.write_csv(df.drop("type"), f"{out}/ads/c")
+    with pytest.raises(Exception, match="lacks columns"):
+        read_csv_delivery(spark, f"{out}/ads", schemas.ADS_VIEWS).collect()
+    store.write_csv(df.withColumn("date", F.lit("2026-04-31")), f"{out}/days")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read_csv_delivery(spark, f"{out}/days", schemas.ADS_VIEWS).collect()
