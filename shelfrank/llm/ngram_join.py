@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import components
@@ -38,7 +38,7 @@ GROUPS = 64
 # Stands for this count or any larger one.
 FULL = 65_535
 
-# Texts compared at once; larger groups are spread over the pairs of their tiles.
+# Texts compared at once; larger groups are dealt into tiles.
 TILE = 1_500
 
 
@@ -104,23 +104,60 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def tiled(rows: DataFrame, key: str, tile: int = TILE) -> DataFrame:
-    """Spread large groups: ``rows`` with ``left`` and ``right``, so that any two rows of a ``key`` meet.
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of every ``key`` with two or more, dealt into tiles of about ``TILE`` rows.
 
-    A group with more than ``tile`` rows is dealt into tiles, and each pair of tiles makes a
-    group of its own.  Groups of one row are left out.
+    Adds the group's number of ``tiles``, the row's ``tile``, and ``hub``, the group's smallest
+    id, whose row is in every tile.
     """
-    sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    tiles = F.ceil(F.col("_rows") / tile)
-    own = F.pmod(F.xxhash64("doc_id"), tiles)
-    return (
-        rows.join(sizes, F.col(key) == F.col("_key"))
-        .withColumn("_own", own)
-        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-        .withColumn("left", F.least("_own", "_other"))
-        .withColumn("right", F.greatest("_own", "_other"))
-        .drop("_key", "_rows", "_own", "_other")
+    sizes = (
+        rows.groupBy(F.col(key).alias("_key"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("doc_id").alias("hub"))
+        .where("_rows > 1")
     )
+    sized = rows.join(sizes, F.col(key) == F.col("_key")).withColumn("tiles", F.ceil(F.col("_rows") / TILE))
+    own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("tiles")))
+    places = F.when(F.col("doc_id") == F.col("hub"), _numbers("tiles")).otherwise(own)
+    return sized.withColumn("tile", F.explode(places)).drop("_key", "_rows")
+
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def links_within(rows: DataFrame, key: str, compare, complete=lambda rows: rows) -> DataFrame:
+    """``a`` and ``b``: links among the rows of each ``key``, enough to connect all that are linked.
+
+    ``compare`` finds the links of whole groups and names the rows of a tile that are left
+    ``apart`` from its hub.  What is connected to the hub is connected across tiles, so only
+    rows left apart then meet all other tiles.  A large group of near copies leaves few of
+    them, and so costs little more than one visit per row.  ``complete`` adds to the rows
+    what ``compare`` needs.
+    """
+    by = [key, "tile", "part"]
+
+    def met(placed: DataFrame) -> DataFrame:
+        together = complete(placed).repartition(*by).sortWithinPartitions(*by)
+        return together.mapInPandas(lambda batches: compare(groups_of(batches, by), by), "a long, b long, apart boolean")
+
+    tiles = dealt(rows, key)
+    found = met(tiles.withColumn("part", F.lit(0).cast("long"))).distinct().checkpoint()
+    links = found.where("not apart").select("a", "b")
+    apart = found.where("apart").select(F.col("a").alias("_key"), F.col("b").alias("_id"))
+    if apart.isEmpty():
+        return links
+    parts = apart.groupBy(F.col("_key").alias("_group")).agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"))
+    here = F.transform(_numbers("parts"), lambda part: F.struct(F.col("tile").alias("tile"), part.alias("part")))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    there = F.transform(_numbers("tiles"), lambda tile: F.struct(tile.alias("tile"), own.alias("part")))
+    again = (
+        tiles.join(parts, F.col(key) == F.col("_group"))
+        .join(apart, (F.col(key) == F.col("_key")) & (F.col("doc_id") == F.col("_id")), "left")
+        .withColumn("_place", F.explode(F.when(F.col("_id").isNull(), here).otherwise(F.array_union(here, there))))
+        .withColumns({"tile": F.col("_place.tile"), "part": F.col("_place.part")})
+        .drop("_group", "parts", "_key", "_id", "_place")
+    )
+    return links.union(met(again).where("not apart").select("a", "b"))
 
 
 def groups_of(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
@@ -213,8 +250,20 @@ def true_links(texts: pd.DataFrame, hashes: dict[bytes, int]) -> Iterator[tuple[
     return _spread(texts["doc_id"].to_numpy(), near)
 
 
-def _as_links(pairs: Iterable[tuple[int, int]]) -> pd.DataFrame:
-    return pd.DataFrame(list(pairs), columns=["a", "b"], dtype="int64")
+def _as_links(tile: pd.DataFrame, key: str, pairs: Iterable[tuple[int, int]]) -> pd.DataFrame:
+    """The links of a tile and, where its group has more tiles, the rows left apart from the hub.
+
+    Links come in the order in which ``_spread`` reaches texts, each from one reached before.
+    """
+    pairs = list(pairs)
+    rows = [(a, b, False) for a, b in pairs]
+    if tile["tiles"].iloc[0] > 1:
+        start = {i: i for i in tile["doc_id"]}
+        for a, b in pairs:
+            start[b] = start[a]
+        with_hub, group = start[tile["hub"].iloc[0]], tile[key].iloc[0]
+        rows += [(group, i, True) for i, first in start.items() if first != with_hub]
+    return pd.DataFrame(rows, columns=["a", "b", "apart"]).astype({"a": "int64", "b": "int64", "apart": bool})
 
 
 def _links_of_pairs(points: pd.DataFrame, group: np.ndarray) -> pd.DataFrame:
@@ -222,7 +271,7 @@ def _links_of_pairs(points: pd.DataFrame, group: np.ndarray) -> pd.DataFrame:
     first = np.flatnonzero(group[1:] == group[:-1])
     size, ids, count = points["n_shingles"].to_numpy(), points["doc_id"].to_numpy(), _vectors(points["counts"])
     ok = first[_may_link(np.minimum(count[first], count[first + 1]).sum(axis=1), size[first], size[first + 1])]
-    return pd.DataFrame({"a": ids[ok], "b": ids[ok + 1]})
+    return pd.DataFrame({"a": ids[ok], "b": ids[ok + 1], "apart": False})
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -239,32 +288,29 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         F.first("keys").alias("keys"), F.first("counts").alias("counts"),
     )
     keyed = owners.select(F.col("owner").alias("doc_id"), "n_shingles", "counts", F.explode("keys").alias("key"))
-    by = ["key", "left", "right"]
 
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for points in groups_of(batches, by):
+    def bounded(groups: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
+        for points in groups:
             group = points.groupby(by, sort=False).ngroup().to_numpy()
             rows = np.bincount(group)[group]
-            yield _links_of_pairs(points[rows == 2], group[rows == 2])
-            for _, larger in points[rows > 2].groupby(by, sort=False):
-                yield _as_links(bounded_links(larger))
+            pairs = (rows == 2) & (points["tiles"] == 1).to_numpy()
+            yield _links_of_pairs(points[pairs], group[pairs])
+            for _, larger in points[~pairs & (rows > 1)].groupby(by, sort=False):
+                yield _as_links(larger, "key", bounded_links(larger))
 
-    met = tiled(keyed, "key").repartition(*by).sortWithinPartitions(*by)
-    rough = components(met.mapInPandas(candidates, "a long, b long").distinct())
+    rough = components(links_within(keyed, "key", bounded))
 
     # texts that may be connected meet once more, now with their full sets
     clusters = rough.select("node", "component").union(rough.select("component", "component").distinct())
-    members = tiled(clusters.withColumnRenamed("node", "doc_id"), "component")
-    by_cluster = ["component", "left", "right"]
+    clusters = clusters.withColumnRenamed("node", "doc_id")
 
-    def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def verified(groups: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
-        for texts in groups_of(batches, by_cluster):
-            for _, group in texts.groupby(by_cluster, sort=False):
-                yield _as_links(true_links(group, hashes))
+        for texts in groups:
+            for _, tile in texts.groupby(by, sort=False):
+                yield _as_links(tile, "component", true_links(tile, hashes))
 
-    together = docs.join(members, "doc_id").repartition(*by_cluster).sortWithinPartitions(*by_cluster)
-    linked = components(together.mapInPandas(verified, "a long, b long"))
+    linked = components(links_within(clusters, "component", verified, lambda rows: docs.join(rows, "doc_id")))
     owned = owners.select("digest", "owner").join(linked, F.col("owner") == F.col("node"), "left").select(
         F.col("digest").alias("_digest"), F.coalesce("component", "owner").alias("_component")
     )
