@@ -141,7 +141,8 @@ def links_within(rows: DataFrame, key: str, compare, complete=lambda rows: rows)
         return together.mapInPandas(lambda batches: compare(groups_of(batches, by), by), "a long, b long, apart boolean")
 
     tiles = dealt(rows, key)
-    found = met(tiles.withColumn("part", F.lit(0).cast("long"))).distinct().checkpoint()
+    first = tiles.withColumns({"part": F.lit(0).cast("long"), "settled": F.lit(False)})
+    found = met(first).distinct().checkpoint()
     links = found.where("not apart").select("a", "b")
     apart = found.where("apart").select(F.col("a").alias("_key"), F.col("b").alias("_id"))
     if apart.isEmpty():
@@ -154,7 +155,7 @@ def links_within(rows: DataFrame, key: str, compare, complete=lambda rows: rows)
         tiles.join(parts, F.col(key) == F.col("_group"))
         .join(apart, (F.col(key) == F.col("_key")) & (F.col("doc_id") == F.col("_id")), "left")
         .withColumn("_place", F.explode(F.when(F.col("_id").isNull(), here).otherwise(F.array_union(here, there))))
-        .withColumns({"tile": F.col("_place.tile"), "part": F.col("_place.part")})
+        .withColumns({"tile": F.col("_place.tile"), "part": F.col("_place.part"), "settled": F.col("_id").isNull()})
         .drop("_group", "parts", "_key", "_id", "_place")
     )
     return links.union(met(again).where("not apart").select("a", "b"))
@@ -183,18 +184,28 @@ def _may_link(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (100 + PERCENT) * shared.astype(np.int64) >= PERCENT * (a.astype(np.int64) + b)
 
 
-def _spread(ids: np.ndarray, near) -> Iterator[tuple[int, int]]:
-    """Links that connect what ``near(row, others)`` connects: each row is looked up once."""
-    waiting = np.arange(len(ids))
+def _spread(ids: np.ndarray, settled: np.ndarray, near) -> Iterator[tuple[int, int]]:
+    """Links that connect what ``near(row, others)`` connects: each row is looked up once.
+
+    ``settled`` rows are connected with each other already, so they aren't looked up, and one
+    link joins all that hangs together to them.
+    """
+    known, waiting = np.flatnonzero(settled), np.flatnonzero(~settled)
     while len(waiting):
-        front, waiting = [waiting[0]], waiting[1:]
-        while front and len(waiting):
+        front, waiting, joined = [waiting[0]], waiting[1:], not len(known)
+        while front and (len(waiting) or not joined):
             row = front.pop()
-            hit = near(row, waiting)
-            for other in waiting[hit]:
-                yield ids[row], ids[other]
-            front += list(waiting[hit])
-            waiting = waiting[~hit]
+            if not joined:
+                found = known[near(row, known)]
+                if len(found):
+                    joined = True
+                    yield ids[row], ids[found[0]]
+            if len(waiting):
+                hit = near(row, waiting)
+                for other in waiting[hit]:
+                    yield ids[row], ids[other]
+                front += list(waiting[hit])
+                waiting = waiting[~hit]
 
 
 # Points per leaf of the tree.
@@ -223,7 +234,7 @@ def bounded_links(points: pd.DataFrame) -> Iterator[tuple[int, int]]:
         hit[hit] = _may_link(np.minimum(count[some], count[row]).sum(axis=1), size[some], size[row])
         return hit
 
-    return _spread(ids, near)
+    return _spread(ids, points["settled"].to_numpy(), near)
 
 
 def true_links(texts: pd.DataFrame, hashes: dict[bytes, int]) -> Iterator[tuple[int, int]]:
@@ -247,7 +258,7 @@ def true_links(texts: pd.DataFrame, hashes: dict[bytes, int]) -> Iterator[tuple[
             fits[fits] = 100 * shared >= PERCENT * (size[some] + size[row] - shared)
         return fits
 
-    return _spread(texts["doc_id"].to_numpy(), near)
+    return _spread(texts["doc_id"].to_numpy(), texts["settled"].to_numpy(), near)
 
 
 def _as_links(tile: pd.DataFrame, key: str, pairs: Iterable[tuple[int, int]]) -> pd.DataFrame:
