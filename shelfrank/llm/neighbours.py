@@ -9,6 +9,9 @@ The windows' results are a lower bound for each query's list.  A second pass com
 queries with all vectors in blocks along the first curve, skips the blocks whose centre and
 radius rule out anything better, and keeps only what beats the bound.  So the lists are
 exact even where the vectors have no structure that a curve could follow.
+
+Equal vectors have equal scores, so only those with the smallest ids can be in a list, and
+one search serves all queries among them.  A large group of copies costs no more than a small one.
 """
 
 from __future__ import annotations
@@ -66,14 +69,19 @@ def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
     return hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1).astype(np.int64), BITS)
 
 
-def _best(queries: np.ndarray, ids: np.ndarray, score: np.ndarray, least: np.ndarray, nearest: int) -> pd.DataFrame:
-    """The best rows for each query, itself excepted, from a matrix of scores; ties go to smaller ids."""
-    score = np.where((queries[:, None] == ids) | (score < least[:, None]), -np.inf, score)
+def _best(searches: np.ndarray, ids: np.ndarray, score: np.ndarray, least: np.ndarray, nearest: int) -> pd.DataFrame:
+    """The best ``nearest`` ids for each search, from a matrix of scores; ties go to smaller ids."""
+    order = np.argsort(ids, kind="stable")
+    ids, starts = np.unique(ids[order], return_index=True)
+    score = np.maximum.reduceat(score[:, order], starts, axis=1)
+    score = np.where(score < least[:, None], -np.inf, score)
     if len(ids) > nearest:
-        cut = -np.partition(-score, nearest - 1, axis=1)[:, nearest - 1]
-        score = np.where(score < cut[:, None], -np.inf, score)
+        cut = -np.partition(-score, nearest - 1, axis=1)[:, nearest - 1, None]
+        better, tied = score > cut, score == cut
+        tied &= np.cumsum(tied, axis=1) <= nearest - better.sum(axis=1, keepdims=True)
+        score = np.where(better | tied, score, -np.inf)
     row, column = np.nonzero(score > -np.inf)
-    return pd.DataFrame({"query_id": queries[row], "vec_id": ids[column], "score": score[row, column]})
+    return pd.DataFrame({"query_id": searches[row], "vec_id": ids[column], "score": score[row, column]})
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -85,6 +93,30 @@ def _dot(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.einsum("qd,vd->qv", queries, vectors, optimize=False)
 
 
+def searched(rows: DataFrame, most: int) -> DataFrame:
+    """Of equal vectors, the ``most`` with the smallest ids; one of them is a query if any was.
+
+    Adds ``search``, a number of its own for each row.
+    """
+
+    def first_of_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The same within a batch, so that few rows of a large group of copies are sent on."""
+        for batch in batches:
+            batch = batch.assign(same=[(v + np.float32(0)).tobytes() for v in batch["embedding"]])
+            batch["is_query"] = batch.groupby("same")["is_query"].transform("any")
+            batch = batch.sort_values("vec_id").drop_duplicates(["same", "vec_id"])
+            yield batch[batch.groupby("same").cumcount() < most].drop(columns="same")
+
+    return (
+        rows.mapInPandas(first_of_equal, rows.schema)
+        .groupBy("embedding", "width")
+        .agg(F.slice(F.array_sort(F.collect_set("vec_id")), 1, most).alias("_ids"), F.bool_or("is_query").alias("_any"))
+        .select("embedding", "width", "_any", F.posexplode("_ids").alias("_at", "vec_id"))
+        .select("vec_id", "embedding", "width", (F.col("_any") & (F.col("_at") == 0)).alias("is_query"),
+                F.monotonically_increasing_id().alias("search"))
+    )
+
+
 def nearest(vectors: DataFrame, is_query: F.Column, count: int = NEAREST) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``count`` nearest vectors of each query.
 
@@ -104,15 +136,16 @@ def nearest(vectors: DataFrame, is_query: F.Column, count: int = NEAREST) -> Dat
                 for curve in range(CURVES):
                     yield same.assign(curve=curve, key=curve_keys(matrix, curve))
 
-    placed = rows.mapInPandas(
-        place, "vec_id long, embedding array<float>, width int, is_query boolean, curve int, key long"
+    most = count + 1  # as a query finds itself too
+    placed = searched(rows, most).mapInPandas(
+        place, "vec_id long, embedding array<float>, width int, is_query boolean, search long, curve int, key long"
     ).checkpoint()
 
     def look_around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Compare queries with the rows around them; the last rows wait for those after them."""
 
         def compare(rows: pd.DataFrame, start: int, end: int) -> Iterator[pd.DataFrame]:
-            ids, asked = rows["vec_id"].to_numpy(), rows["is_query"].to_numpy()
+            ids, asked, searches = (rows[c].to_numpy() for c in ("vec_id", "is_query", "search"))
             line = (rows["width"] * CURVES + rows["curve"]).to_numpy()
             for at in range(start, end, WINDOW):
                 own = np.arange(at, min(at + WINDOW, end))
@@ -121,7 +154,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, count: int = NEAREST) -> Dat
                 for which in np.unique(line[own]):
                     q, v = own[line[own] == which], near[line[near] == which]
                     scores = _dot(_matrix(rows["embedding"].iloc[q]), _matrix(rows["embedding"].iloc[v]))
-                    yield _best(ids[q], ids[v], scores, np.full(len(q), -np.inf), count)
+                    yield _best(searches[q], ids[v], scores, np.full(len(q), -np.inf), most)
 
         held, done = None, 0
         for batch in batches:
@@ -136,25 +169,30 @@ def nearest(vectors: DataFrame, is_query: F.Column, count: int = NEAREST) -> Dat
     order = ["width", "curve", "key", "vec_id"]
     windows = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(look_around, PAIRS)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = lambda pairs: (
+    ranked = lambda pairs, count: (
         pairs.groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
         .withColumn("rank", F.row_number().over(by_score))
         .where(F.col("rank") <= count)
     )
-    first = ranked(windows).checkpoint()
-    bounds = first.where(F.col("rank") == count).select(F.col("query_id").alias("_id"), F.col("score").alias("least"))
+    first = ranked(windows, most).checkpoint()
+    bounds = first.where(F.col("rank") == most).select(F.col("query_id").alias("_id"), F.col("score").alias("least"))
 
     once = placed.where("curve = 0")
-    queries = once.where("is_query").join(bounds, F.col("vec_id") == F.col("_id"), "left").drop("_id")
+    queries = once.where("is_query").join(bounds, F.col("search") == F.col("_id"), "left").drop("_id")
     starts = range_starts(once, "key", max(1, once.count() // BLOCK))
     parts = max(1, queries.count() // BLOCK)
-    blocks = F.sequence(F.lit(0), F.lit(len(starts)))
-    row_side = once.withColumn("block", range_of(F.col("key"), starts)).withColumn(
+    # vectors that share a place on the curve can't be parted by it, so a range of many is dealt into blocks
+    ranged = once.withColumn("range", range_of(F.col("key"), starts))
+    sizes = dict(ranged.groupBy("range").count().collect())
+    dealt = [-(-sizes.get(i, 0) // (2 * BLOCK)) for i in range(1, len(starts) + 1)] or [1]
+    before = F.element_at(F.lit(np.cumsum([0, *dealt]).tolist()), F.col("range"))
+    own = F.pmod(F.xxhash64("vec_id"), F.element_at(F.lit(dealt), F.col("range")))
+    row_side = ranged.withColumn("block", (before + own).cast("int")).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     )
-    query_side = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn(
-        "block", F.explode(blocks)
+    query_side = queries.withColumn("part", F.pmod(F.xxhash64("search"), F.lit(parts)).cast("int")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(sum(dealt) - 1)))
     )
 
     def compare_block(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -171,14 +209,24 @@ def nearest(vectors: DataFrame, is_query: F.Column, count: int = NEAREST) -> Dat
             some = reach * (1 + 1e-9) + 1e-9 >= least
             if some.any():
                 scores = _dot(wanted[some], matrix)
-                ids = q["vec_id"].to_numpy()[some]
-                found.append(_best(ids, same["vec_id"].to_numpy(), scores, least[some], count))
+                searches = q["search"].to_numpy()[some]
+                found.append(_best(searches, same["vec_id"].to_numpy(), scores, least[some], most))
         return pd.concat(found).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
     keys = ["block", "part"]
     query_side = query_side.toDF(*query_side.columns)  # own columns, as both sides come from one table
     better = row_side.groupBy(*keys).cogroup(query_side.groupBy(*keys)).applyInPandas(compare_block, PAIRS)
-    return ranked(better.unionByName(first.drop("rank"))).select("query_id", "rank", "vec_id", "score")
+    lists = (
+        ranked(better.unionByName(first.drop("rank")), most)
+        .groupBy(F.col("query_id").alias("_search"))
+        .agg(F.collect_list(F.struct("vec_id", "score")).alias("_found"))
+    )
+    answers = once.where("is_query").select("search", F.col("embedding").alias("_vector")).join(
+        lists, F.col("search") == F.col("_search")
+    )
+    asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding")
+    pairs = asked.join(answers, F.col("embedding") == F.col("_vector")).select("query_id", F.inline("_found"))
+    return ranked(pairs.where("vec_id != query_id"), count).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:

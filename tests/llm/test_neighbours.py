@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.llm import neighbours
 from shelfrank.llm.neighbours import hilbert_keys, nearest
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -41,6 +42,34 @@ def test_lists_are_those_of_all_pairs(spark, spread):
     same(found(df), by_hand(rows, set(range(0, 3_000, 20)), 20))
 
 
+def test_copies_are_compared_once_and_in_small_blocks(spark, monkeypatch):
+    """Of 3,000 vectors, 1,000 are equal and 1,000 differ in length only, so each group has one place on the curve."""
+    rng = np.random.default_rng(12)
+    one, other = rng.integers(1, 9, (2, 8))
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(0, 3_000, 3)]
+    rows += [(i, one.astype(float).tolist()) for i in range(1, 3_000, 3)]
+    rows += [(i, (other * (1.0 + i // 30)).tolist()) for i in range(2, 3_000, 3)]
+    best, calls = neighbours._best, spark.sparkContext.accumulator(0)
+
+    def watched(searches, ids, score, least, count):
+        out = best(searches, ids, score, least, count)
+        assert len(ids) <= 700 and len(out) <= count * len(searches)
+        calls.add(1)
+        return out
+
+    monkeypatch.setattr(neighbours, "BLOCK", 200)
+    monkeypatch.setattr(neighbours, "_best", watched)
+    df = nearest(spark.createDataFrame(rows, VECTORS).repartition(6), F.col("vec_id") % 20 == 0)
+    same(found(df), by_hand(rows, set(range(0, 3_000, 20)), 20))
+    assert calls.value > 0
+
+
+def test_an_id_counts_once(spark):
+    rows = [(1, [1.0, 0.0])] + [(2, [float(i), 1.0]) for i in range(2, 60)] + [(i, [1.0, float(i)]) for i in range(3, 9)]
+    df = nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 1, 5)
+    assert found(df) == {1: [(2, 59.0), (3, 1.0), (4, 1.0), (5, 1.0), (6, 1.0)]}
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [2.0, -1.0]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0]), (6, [inf, 1.0]),
