@@ -22,8 +22,8 @@ NAMES = {
     "mit license": "mit",
 }
 
-# Opening sentences of licence texts and usual notices, which may differ in a few words.
-# Each has 64 words at most.
+# Clauses of licence texts and usual notices, which may differ in a few words.  Each has 64
+# words at most, so longer clauses are cut; any one of them tells the licence.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction": "mit",
@@ -35,6 +35,51 @@ NOTICES = {
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
     "granted": "isc",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    # further clauses of the MIT licence
+    "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+    "copies of the software and to permit persons to whom the software is furnished to do so subject to the "
+    "following conditions": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
+    "of the software": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement": "mit",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in "
+    "an action of contract tort or otherwise arising from out of or in connection with the software or the use or "
+    "other dealings in the software": "mit",
+    # of the BSD licences
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+    "following disclaimer in the documentation and or other materials provided with the distribution": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties "
+    "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed": "bsd",
+    "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special "
+    "exemplary or consequential damages including but not limited to procurement of substitute goods or services "
+    "loss of use data or profits or business interruption": "bsd",
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence "
+    "or otherwise arising in any way out of the use of this software even if advised of the possibility of such "
+    "damage": "bsd",
+    # of the GPL's notice
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+    "warranty of merchantability or fitness for a particular purpose see the gnu general public license for more "
+    "details": "gpl",
+    "you should have received a copy of the gnu general public license along with this program": "gpl",
+    # of the Apache licence's notice
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed "
+    "on an as is basis without warranties or conditions of any kind either express or implied": "apache",
+    "see the license for the specific language governing permissions and limitations under the license": "apache",
+    # of the ISC licence
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including "
+    "all implied warranties of merchantability and fitness": "isc",
+    "in no event shall the author be liable for any special direct indirect or consequential damages or any damages "
+    "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other "
+    "tortious action arising out of or in connection with the use or performance of this software": "isc",
+    # of the MPL's notice
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
     "licensed under cc by nd": "cc-by-nd",

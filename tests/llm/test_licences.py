@@ -43,6 +43,29 @@ def test_notices_may_differ_in_a_few_words(spark):
     assert [found[i].labels for i in (1, 2, 3, 4)] == ["bsd", "bsd", "", ""]
 
 
+def test_later_clauses_tell_the_licence(spark):
+    texts = {
+        "mit": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+            LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
+        "bsd": """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+            WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+            PARTICULAR PURPOSE ARE DISCLAIMED.""",
+        "isc": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+            INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
+        "apache": "See the License for the specific language governing permissions and limitations under the License.",
+    }
+    found = rows_by_id(licences.licence_report(documents(spark, dict(enumerate(texts.values())))))
+    assert [found[i].labels for i in range(len(texts))] == list(texts)
+
+
+def test_every_clause_is_found_alone_under_its_own_label(spark):
+    assert max(len(phrase.split()) for phrase in licences.NOTICES) <= 64
+    found = rows_by_id(licences.licence_report(documents(spark, dict(enumerate(licences.NOTICES)))))
+    for i, label in enumerate(licences.NOTICES.values()):
+        assert set(found[i].labels.split(",")) - set(found[i].base_labels.split(",")) <= {label}
+        assert label in found[i].labels.split(",") and found[i].score == 1
+
+
 def test_spans_tell_where_a_phrase_starts(spark):
     spans = licences.licence_spans(documents(spark, {1: "see the MIT License and the mit-license"}))
     assert sorted(r.start for r in spans.where("exact and cover = 1").collect()) == [2, 6]
