@@ -21,9 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of similar texts, the one with the smallest id."""
-    groups = ngram_join.similar_texts(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """One document of each group of similar texts, the one with the smallest id.
+
+    Ids may be null or repeated: each row is a document of its own, and null is the largest id.
+    """
+    folder = run_folder(spark, "numbered")  # written, so that each row keeps its number
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = ngram_join.similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"))
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_place"))
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(ids, "_row")
+        .groupBy("component_id")
+        .agg(F.min("_place")["_row"].alias("_row"))
+    )
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

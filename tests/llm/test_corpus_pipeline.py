@@ -28,6 +28,16 @@ def test_stages_drop_toxic_texts_and_copies(spark, tmp_path):
     assert result.where("n_tokens > 0").count() > 100
 
 
+def test_near_copies_with_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(13)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (3, d), (5, e), (4, e), (None, e), (6, None), (None, "")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (3, c), (3, d), (4, e), (6, None), (None, "")], key=str)
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
