@@ -43,3 +43,6 @@ LOG_SPAN_END = "2026-05-01"
 # whose longest window lies within the logs.
 BACKTEST_WINDOWS = (1, 3, 7, 14, 28)
 BACKTEST_START = "2026-03-29"
+
+# Since when every version of a list is kept when replaced ones are removed from the history.
+KEPT_SINCE = _dt.datetime(2026, 4, 26, tzinfo=_dt.timezone.utc)

@@ -174,9 +174,10 @@ def filtered_logs(advertiser_ids: DataFrame, product_views: DataFrame, ads_views
 
 
 def filter_active_logs_job(spark: SparkSession, inputs: Inputs, out_root: str) -> DataFrame:
-    """Write both filtered logs in one job, to a new folder under ``out_root``, and return them."""
+    """Write both filtered logs to ``out_root`` in one job, in place of earlier ones, and return them."""
     logs = filtered_logs(inputs.advertiser_ids(), inputs.product_views(), inputs.ads_views())
-    return store.read_filtered_logs(spark, store.write_filtered_logs(logs, out_root))
+    store.write_filtered_logs(logs, out_root)
+    return store.read_filtered_logs(spark, out_root)
 
 
 def daily_run(

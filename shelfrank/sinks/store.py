@@ -1,15 +1,14 @@
 """Publishing: filtered logs, daily rankings, the history store and CSV exports.
 
-Layouts:
+All but single CSV folders are datasets with versions (see :mod:`shelfrank.sinks.versions`):
 
-* filtered logs: ``<root>/filtered/<run>/log=<log>/``, sorted by date within each file
-* rankings and history: ``<root>/rows/load=<load>/model=<m>/date=<d>/`` and ``<root>/commits/``
+* filtered logs: a version is one run's folder, ``<run>/log=<log>/``, sorted by date within each file
+* rankings and history: a version is a set of folders ``load=<load>/model=<m>/date=<d>/``
+* replaced CSV exports: a version is one export
 
-Rankings and history grow by loads.  A load first writes its rows to a folder of its own,
-then one file in ``commits`` that names the load and the models and dates whose earlier
-rows it replaces.  Readers count only loads with such a record, so a load appears whole,
-both models at once, or not at all.  A load that stopped before its record leaves a folder
-that nothing reads, and is simply run again.  One load is published at a time.
+Rankings and history grow by loads.  A load writes its rows to folders of its own and then
+records a version without the folders of the models and dates that it replaces.  So it appears
+whole, both models at once, or not at all, and a load that stopped is simply run again.
 """
 
 from __future__ import annotations
@@ -18,58 +17,44 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable
 from itertools import product
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from shelfrank import schemas
-from shelfrank.sources.tables import CSV_NULL, LIKE_NULL, read_or_empty
+from shelfrank.sinks import versions
+from shelfrank.sinks.versions import record as _commit
+from shelfrank.sources.tables import CSV_NULL, LIKE_NULL
 
 HISTORY_FILE = StructType([f for f in schemas.RECO_HISTORY.fields if f.name not in ("model", "date")])
 RANKING_FILE = StructType([f for f in schemas.DAILY_RANKING.fields if f.name != "date"])
 
-# A load's record: later turns replace earlier ones.
-MODEL_DAY = StructType().add("model", "string").add("date", "date")
-COMMIT = StructType().add("turn", "long").add("load", "string").add("replaces", ArrayType(MODEL_DAY))
-
 # ---------------------------------------------------------------- loads
 
 
-def _commit(spark: SparkSession, root: str, load: str, replaces: list[tuple[str, _dt.date]]) -> None:
-    """Make a written load count, by a record in one file."""
-    last = read_or_empty(spark, f"{root}/commits", COMMIT).agg(F.max("turn")).first()[0]
-    days = F.array(*[F.struct(F.lit(m), F.lit(d)) for m, d in replaces])
-    values = zip(COMMIT.fields, (F.lit((last or 0) + 1), F.lit(load), days))
-    record = spark.range(1, numPartitions=1).select(*[v.cast(f.dataType).alias(f.name) for f, v in values])
-    record.write.mode("append").parquet(f"{root}/commits")
-
-
-def publish(rows: DataFrame, root: str, replaces: Iterable[tuple[str, _dt.date]] = ()) -> None:
-    """Add ``rows`` (with ``model`` and ``date``) to the store at ``root`` as one load.
+def publish(rows: DataFrame, root: str, replaces: Iterable[tuple] = (), by: tuple[str, ...] = ("model", "date")) -> None:
+    """Add ``rows`` to the store at ``root`` as one load, in one folder for each value of the columns ``by``.
 
-    Earlier rows of each (model, date) in ``replaces`` stop counting, also where ``rows``
-    has none for it.  Rows of a model and date are written together, large ones by several tasks.
+    Earlier rows of each model and date (or other columns ``by``) in ``replaces`` stop counting, also where
+    ``rows`` has none for it.  Rows of a folder are written together, large ones by several tasks.
     """
-    root, load = root.rstrip("/"), str(uuid.uuid4())
-    together = rows.hint("rebalance", F.col("model"), F.col("date"))
-    together.write.partitionBy("model", "date").parquet(f"{root}/rows/load={load}")
-    _commit(rows.sparkSession, root, load, list(replaces))
+    spark, root, load = rows.sparkSession, root.rstrip("/"), f"load={uuid.uuid4()}"
+    rows.hint("rebalance", *map(F.col, by)).write.partitionBy(*by).parquet(f"{root}/rows/{load}")
+    turn, folders = versions.current(spark, root)
+    gone = {tuple(map(str, values)) for values in replaces}
+    kept = [f for f in folders if tuple(unquote(v.split("=", 1)[1]) for v in f.split("/")[1:]) not in gone]
+    _commit(spark, root, turn + 1, kept + versions.folders_in(spark, root, load))
 
 
 def read_published(spark: SparkSession, root: str, file_schema: StructType) -> DataFrame:
-    """Rows of the store at ``root`` that count now; filters on model and date prune folders."""
-    root = root.rstrip("/")
-    commits = read_or_empty(spark, f"{root}/commits", COMMIT)
-    schema = StructType([*file_schema.fields]).add("load", "string").add("model", "string").add("date", "date")
-    replaced = commits.select("turn", F.inline("replaces")).groupBy("model", "date").agg(F.max("turn").alias("since"))
-    return (
-        read_or_empty(spark, f"{root}/rows", schema)
-        .join(commits.select("load", "turn"), "load")
-        .join(replaced, ["model", "date"], "left")
-        .where("since is null or turn >= since")
-        .drop("load", "turn", "since")
-    )
+    """Rows of the store at ``root`` that count now; filters on model and date leave out folders.
+
+    What is published later doesn't change a DataFrame that this function has returned.
+    """
+    schema = StructType([*file_schema.fields]).add("model", "string").add("date", "date")
+    return versions.read(spark, root.rstrip("/"), schema)
 
 
 # ---------------------------------------------------------------- CSV exports
@@ -109,11 +94,27 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def replace_csv(df: DataFrame, root: str) -> None:
+    """Write ``df`` as :func:`write_csv` does, in place of what an earlier call wrote to ``root``."""
+    spark, root, folder = df.sparkSession, root.rstrip("/"), str(uuid.uuid4())
+    write_csv(df, f"{root}/rows/{folder}")
+    _commit(spark, root, versions.current(spark, root)[0] + 1, [folder])
+
+
+def current_csv(spark: SparkSession, root: str) -> str:
+    """The CSV folder that :func:`replace_csv` wrote last."""
+    root = root.rstrip("/")
+    turn, folders = versions.current(spark, root)
+    if not turn:
+        raise FileNotFoundError(f"no CSV export at {root}")
+    return f"{root}/rows/{folders[0]}"
+
+
 # ---------------------------------------------------------------- filtered logs
 
 
-def write_filtered_logs(logs: DataFrame, root: str) -> str:
-    """Write ``logs`` (LOG_ROWS shape) to a new folder under ``<root>/filtered`` and return its path.
+def write_filtered_logs(logs: DataFrame, root: str) -> None:
+    """Write ``logs`` (LOG_ROWS shape) to ``<root>/filtered``, in place of those of earlier runs.
 
     Both logs are written by one job, one folder per log (``log=<name>``).  Each task
     sorts its rows by date before writing (no shuffle), so every Parquet row group
@@ -121,14 +122,14 @@ def write_filtered_logs(logs: DataFrame, root: str) -> str:
     pushed-down date filter.  Partitioning by date would instead make every task write
     one small file per date it sees, late rows included.
     """
-    path = f"{root.rstrip('/')}/filtered/{uuid.uuid4()}"
-    logs.sortWithinPartitions("date").write.partitionBy("log").parquet(path)
-    return path
+    spark, root, run = logs.sparkSession, f"{root.rstrip('/')}/filtered", f"run={uuid.uuid4()}"
+    logs.sortWithinPartitions("date").write.partitionBy("log").parquet(f"{root}/rows/{run}")
+    _commit(spark, root, versions.current(spark, root)[0] + 1, versions.folders_in(spark, root, run))
 
 
-def read_filtered_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The filtered logs at ``path`` as one LOG_ROWS table; filters on ``log`` prune folders."""
-    return spark.read.schema(schemas.LOG_ROWS).parquet(path).select(*schemas.LOG_ROWS.fieldNames())
+def read_filtered_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered logs that were last written to ``root``, as one LOG_ROWS table; filters on ``log`` prune folders."""
+    return versions.read(spark, f"{root.rstrip('/')}/filtered", schemas.LOG_ROWS)
 
 
 # ---------------------------------------------------------------- daily rankings

@@ -4,7 +4,10 @@ import datetime as dt
 
 import pytest
 
-from shelfrank.sinks import store
+from comparing import assert_same, data_dir
+from shelfrank.plans import ranking, retention
+from shelfrank.sinks import store, versions
+from shelfrank.sources.tables import Inputs, read_csv
 
 DAY, NEXT = dt.date(2026, 5, 1), dt.date(2026, 5, 2)
 AT = dt.datetime(2026, 5, 2, 1, 50)
@@ -58,3 +61,47 @@ def test_later_loads_replace_only_the_days_they_name(spark, tmp_path):
     assert sorted(got, key=str) == sorted(
         [(None, "n", 1), (NEXT, "b", 1), (NEXT, "b", 2), (DAY, "late", 4)], key=str
     )
+
+
+def test_reads_touch_live_folders_only(spark, tmp_path):
+    root = str(tmp_path / "history")
+    day = ranking_of(spark, ("top_ctr", "A", DAY, "a", 1), ("top_product", "A", DAY, "b", 1))
+    store.append_history(day.withColumn("date", day.date + 1), root, 1, AT)
+    begun = []
+    for rerun in range(2, 12):
+        store.upsert_history(day, root, [DAY], rerun, AT)
+        begun.append((rerun, store.read_history(spark, root)))
+    assert len(begun[-1][1].inputFiles()) == 4
+    assert len(versions.retired(spark, root)) == 18
+    for rerun, rows in begun:  # reads that began before later loads still finish
+        assert {r.load_id for r in rows.collect()} == {1, rerun}
+
+
+def test_filtered_logs_and_csv_are_replaced(spark, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    first = ranking.filter_active_logs_job(spark, inputs, root)
+    ranking.filter_active_logs_job(spark, inputs, root)
+    now = store.read_filtered_logs(spark, root)
+    assert now.count() == first.count() and not set(now.inputFiles()) & set(first.inputFiles())
+
+    ids = inputs.advertiser_ids()
+    with pytest.raises(FileNotFoundError):
+        store.current_csv(spark, f"{root}/csv")
+    for some in (ids, ids.limit(3)):
+        store.replace_csv(some, f"{root}/csv")
+    monkeypatch.setattr(store, "_commit", lambda *_: None)  # a run that stops before its version is recorded
+    store.replace_csv(ids, f"{root}/csv")
+    assert read_csv(spark, store.current_csv(spark, f"{root}/csv"), ids.schema).count() == 3
+
+
+def test_clean_up_removes_replaced_lists_only(spark, tmp_path):
+    d, root = data_dir("sf0.01"), str(tmp_path / "history")
+    assert_same(retention.clean_up_history_job(spark, d), retention.CLEAN_UP_HISTORY_SQL.format(since="2026-04-26 00:00:00+00"), d)
+    store.import_history(Inputs(spark, d).reco_history(), root)
+    begun, held = store.read_history(spark, root), store.read_history(spark, root).count()
+    retention.clean_up_history(spark, root, dt.datetime(2026, 4, 26, tzinfo=dt.timezone.utc))
+    cleaned, turn = store.read_history(spark, root), versions.current(spark, root)[0]
+    assert begun.count() == held > cleaned.count()
+    retention.clean_up_history(spark, root, dt.datetime(2026, 4, 26, tzinfo=dt.timezone.utc))
+    assert versions.current(spark, root)[0] == turn  # nothing was left to do
