@@ -1,7 +1,9 @@
 """Joining texts whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
 
-Texts that share that much nearly always share one of the few 5-grams that come first in a
-hashed order, so they meet under a common key.  Under each key the texts are points of a
+Texts that share that much nearly always share many of the few 5-grams that come first in a
+hashed order, so they meet under a common key.  Keys that very many texts have, such as those
+of a passage that the whole corpus quotes, are left to the texts that have little else: all
+others also share a rarer key with every text they link to.  Under each key the texts are points of a
 count-vector R-tree: the 5-grams are hashed into groups, a point holds the count of each
 group, and the sum over the groups of the smaller of two counts bounds from above how many
 5-grams two texts share.  A leaf is a run of points of similar size, and leaves are compared
@@ -17,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import components
@@ -29,8 +31,11 @@ WORDS = 5
 PERCENT = 80
 
 # Keys per text.  Two texts that link have none in common with a chance of 0.2 ** KEYS at
-# most, 7e-12; texts with up to 75 5-grams always have one.
-KEYS = 16
+# most; texts with up to 25 5-grams always have one.
+KEYS = 32
+
+# Two texts that link have more than this many keys in common, but for a chance of 4e-10.
+SURELY_SHARED = 9
 
 # Groups of the count vectors.
 GROUPS = 64
@@ -156,11 +161,32 @@ def links_within(rows: DataFrame, key: str, compare, complete=lambda rows: rows)
         .join(apart, (F.col(key) == F.col("_key")) & (F.col("doc_id") == F.col("_id")), "left")
         .withColumn("_place", F.explode(F.when(F.col("_id").isNull(), here).otherwise(F.array_union(here, there))))
         .withColumns({"tile": F.col("_place.tile"), "part": F.col("_place.part"), "settled": F.col("_id").isNull()})
+        .withColumn("tiles", F.lit(1).cast("long"))  # every tile has been met, so none is left to look for
         .drop("_group", "parts", "_key", "_id", "_place")
     )
     return links.union(met(again).where("not apart").select("a", "b"))
 
 
+def meetings(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``key``: which texts (``doc_id``, ``n_shingles``, ``keys``) meet under which keys.
+
+    Every two texts that link meet at least once.  Of keys that the same texts have, one is enough.  A key
+    of more than ``TILE`` texts is for those that have more such keys than linked texts may share by chance;
+    any other text shares a rarer key with each text it links to.
+    """
+    keyed = texts.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"_members{i}") for i in range(2)]
+    groups = keyed.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *members).where("_rows > 1")
+    alike = Window.partitionBy("_rows", "_members0", "_members1")
+    groups = groups.select("_key", (F.col("_rows") > TILE).alias("common"), (F.min("_key").over(alike) == F.col("_key")).alias("one"))
+    held = keyed.join(groups, F.col("key") == F.col("_key")).where("common or one").drop("_key").checkpoint()
+    few = F.when(F.col("n_shingles") * 100 <= KEYS * PERCENT, F.ceil(F.col("n_shingles") * PERCENT / 100) - 1)
+    common = held.where("common").groupBy("doc_id", "n_shingles").agg(F.count(F.lit(1)).alias("_common"))
+    full = common.where(F.col("_common") > F.coalesce(few, F.lit(SURELY_SHARED))).select("doc_id").distinct()
+    left = held.where("common and one").join(full, "doc_id", "left_semi")
+    return held.where("not common").select("doc_id", "key").union(left.select("doc_id", "key"))
+
+
 def groups_of(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
     """The groups of rows sorted by ``by``, several whole groups at a time."""
     kept: list[pd.DataFrame] = []
@@ -297,8 +323,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     owners = sketched.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("owner"), F.first("n_shingles").alias("n_shingles"),
         F.first("keys").alias("keys"), F.first("counts").alias("counts"),
-    )
-    keyed = owners.select(F.col("owner").alias("doc_id"), "n_shingles", "counts", F.explode("keys").alias("key"))
+    ).checkpoint()
+    points = owners.select(F.col("owner").alias("doc_id"), "n_shingles", "keys", "counts")
 
     def bounded(groups: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
         for points in groups:
@@ -309,7 +335,9 @@ def similar_texts(docs: DataFrame) -> DataFrame:
             for _, larger in points[~pairs & (rows > 1)].groupby(by, sort=False):
                 yield _as_links(larger, "key", bounded_links(larger))
 
-    rough = components(links_within(keyed, "key", bounded))
+    rough = components(links_within(
+        meetings(points), "key", bounded, lambda rows: rows.join(points.drop("keys"), "doc_id")
+    ))
 
     # texts that may be connected meet once more, now with their full sets
     clusters = rough.select("node", "component").union(rough.select("component", "component").distinct())

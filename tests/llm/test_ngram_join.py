@@ -68,6 +68,24 @@ def test_large_groups_are_split_and_whole(spark, monkeypatch):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == groups_by_hand(texts)
 
 
+def test_a_passage_in_many_unlike_texts(spark, monkeypatch):
+    """Unlike texts don't meet under what all of them quote, but texts of little else do, and no link is lost."""
+    monkeypatch.setattr(ngram_join, "TILE", 40)
+    rng = random.Random(10)
+    passage = prose(rng, 60)
+    texts = {i: f"{prose(rng, 100)} {passage} {prose(rng, 100)}" for i in range(600)}
+    texts |= {1_000 + i: changed(rng, texts[i], 2) for i in range(0, 600, 5)}
+    texts |= {2_000 + i: f"{passage} {prose(rng, rng.randrange(1, 30))}" for i in range(80)}
+    docs = documents(spark, texts)
+    found = rows_by_id(ngram_join.similar_texts(docs))
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == groups_by_hand(texts)
+    visits = {}
+    for size in (300, 600):
+        sketched = ngram_join.sketches(docs.where(docs.doc_id < size))
+        visits[size] = ngram_join.meetings(sketched).count()
+    assert visits[600] <= 2.5 * visits[300] + 60
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "a b"), (1, None)], [(1, "a b"), (1, "c d"), (2, "C D")]])
 def test_odd_tables(spark, rows):
     found = ngram_join.similar_texts(documents(spark, rows)).collect()
