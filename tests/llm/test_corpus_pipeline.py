@@ -38,6 +38,21 @@ def test_near_copies_with_null_and_repeated_ids(spark, tmp_path):
     assert sorted(kept, key=str) == sorted([(None, a), (None, b), (3, c), (3, d), (4, e), (6, None), (None, "")], key=str)
 
 
+def test_columns_of_any_name_stay(spark, tmp_path):
+    rng = random.Random(14)
+    docs = documents(spark, {i: prose(rng, 40) for i in range(20)})
+    docs = docs.selectExpr("*", "7.5 score", "'keep' offending", "doc_id predicted", "'r' _row", "'p' _place", "1 `a.b`", "2 row")
+    spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    before = {r.doc_id: r for r in docs.collect()}
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert all(before[r.doc_id] == r for r in kept.collect())
+    assert kept.count() == 20
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
