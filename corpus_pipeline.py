@@ -6,7 +6,7 @@ DataFrame, which is written as Parquet and read again as the next stage's ``docs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import bpe, mixing, ngram_join, toxicity
@@ -14,10 +14,15 @@ from shelfrank.llm.tables import corpus_table
 from shelfrank.sinks.workspace import run_folder
 
 
+def whole_rows(docs: DataFrame) -> Column:
+    """The row as one struct, so that no column that a stage adds meets one of the same name."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted to the labels, does not reject."""
     model = toxicity.fit_documents(docs, corpus_table(spark, data_dir, "labels"))
-    return toxicity.score_documents(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.score_documents(docs.select("text", whole_rows(docs)), model).where("predicted = 0").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,17 +31,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Ids may be null or repeated: each row is a document of its own, and null is the largest id.
     """
     folder = run_folder(spark, "numbered")  # written, so that each row keeps its number
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(whole_rows(docs), F.monotonically_increasing_id().alias("_row")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = ngram_join.similar_texts(rows.select(F.col("_row").alias("doc_id"), "text"))
-    ids = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_place"))
+    groups = ngram_join.similar_texts(rows.select(F.col("_row").alias("doc_id"), "row.text"))
+    ids = rows.select("_row", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "_row").alias("_place"))
     kept = (
         groups.select(F.col("doc_id").alias("_row"), "component_id")
         .join(ids, "_row")
         .groupBy("component_id")
         .agg(F.min("_place")["_row"].alias("_row"))
     )
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    return rows.join(kept, "_row", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
