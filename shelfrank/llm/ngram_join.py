@@ -37,11 +37,13 @@ KEYS = 32
 # Two texts that link have more than this many keys in common, but for a chance of 4e-10.
 SURELY_SHARED = 9
 
-# Groups of the count vectors.
+# Fewest and most groups of a count vector.  Longer texts have more, about one for each four
+# 5-grams, as unlike texts look alike in groups that all hold many.
 GROUPS = 64
+MOST_GROUPS = 16_384
 
 # Stands for this count or any larger one.
-FULL = 65_535
+FULL = 255
 
 # Texts compared at once; larger groups are dealt into tiles.
 TILE = 1_500
@@ -98,8 +100,9 @@ def sketches(docs: DataFrame) -> DataFrame:
                 sizes.append(len(s))
                 digests.append(_mixed(s).sum().tobytes() + np.bitwise_xor.reduce(s).tobytes() if len(s) else None)
                 keys.append(s[:KEYS].view(np.int64))
-                groups = np.bincount((_mixed(s) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                counts.append(np.minimum(groups, FULL).astype("<u2").tobytes())
+                size = min(MOST_GROUPS, max(GROUPS, 1 << (len(s) // 4).bit_length()))
+                groups = np.bincount((_mixed(s) % np.uint64(size)).astype(np.int64), minlength=size)
+                counts.append(np.minimum(groups, FULL).astype(np.uint8).tobytes())
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "keys": keys, "counts": counts}
             )
@@ -238,17 +241,52 @@ def _spread(ids: np.ndarray, settled: np.ndarray, near) -> Iterator[tuple[int, i
 LEAF = 64
 
 
-def _vectors(counts: pd.Series) -> np.ndarray:
-    vectors = np.frombuffer(b"".join(counts), "<u2").reshape(-1, GROUPS).astype(np.int32)
-    vectors[vectors == FULL] = 1 << 24
-    return vectors
-
-
-def bounded_links(points: pd.DataFrame) -> Iterator[tuple[int, int]]:
-    """Links among the texts of one key that the count vectors allow, enough to connect them."""
-    points = points.sort_values(["n_shingles", "doc_id"])
-    ids, size = points["doc_id"].to_numpy(), points["n_shingles"].to_numpy()
-    count = _vectors(points["counts"])
+def _vectors(counts: np.ndarray, width: np.ndarray, groups: int) -> np.ndarray:
+    """Count vectors with ``groups`` groups; those with more are folded, which adds up their groups."""
+    out = np.empty((len(counts), groups), np.int32)
+    for own in set(width.tolist()):
+        rows = np.flatnonzero(width == own)
+        vectors = np.frombuffer(b"".join(counts[rows]), np.uint8).reshape(-1, own // groups, groups).astype(np.int32)
+        vectors[vectors == FULL] = 1 << 24
+        out[rows] = vectors.sum(axis=1) if own > groups else vectors[:, 0]
+    return out
+
+
+class Points:
+    """Texts as points: ids, numbers of 5-grams, count vectors and whether each is ``settled``."""
+
+    def __init__(self, rows: pd.DataFrame):
+        self.columns = [rows[c].to_numpy() for c in ("doc_id", "n_shingles", "counts", "settled")]
+        self.columns.append(np.fromiter(map(len, self.columns[2]), np.int64, len(rows)))
+
+    def links(self, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links among ``rows``, the texts of one key, that the count vectors allow, enough to connect them.
+
+        Texts that link are of similar size, so their vectors have the same number of groups or one
+        has twice as many as the other.
+        """
+        width = self.columns[4][rows]
+        for groups in set(width.tolist()):
+            band = rows[(width == groups) | (width == 2 * groups)]
+            if len(band) > 1:
+                yield from _links_of_band(*(c[band] for c in self.columns), groups)
+
+    def links_of_pairs(self, first: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links between each row of ``first`` and the next one, all at once."""
+        ids, size, counts, _, width = self.columns
+        groups = np.minimum(width[first], width[first + 1])
+        for common in set(groups.tolist()):
+            a = first[groups == common]
+            b = a + 1
+            shared = np.minimum(_vectors(counts[a], width[a], common), _vectors(counts[b], width[b], common)).sum(axis=1)
+            ok = _may_link(shared, size[a], size[b])
+            yield from zip(ids[a[ok]].tolist(), ids[b[ok]].tolist())
+
+
+def _links_of_band(ids, size, counts, settled, width, groups: int) -> Iterator[tuple[int, int]]:
+    order = np.lexsort((ids, size))
+    ids, size, settled = ids[order], size[order], settled[order]
+    count = _vectors(counts[order], width[order], groups)
     starts = np.arange(0, len(ids), LEAF)
     top = np.maximum.reduceat(count, starts)  # the leaves' boxes; only their upper corners bound what is shared
     least = size[starts]
@@ -260,7 +298,7 @@ def bounded_links(points: pd.DataFrame) -> Iterator[tuple[int, int]]:
         hit[hit] = _may_link(np.minimum(count[some], count[row]).sum(axis=1), size[some], size[row])
         return hit
 
-    return _spread(ids, points["settled"].to_numpy(), near)
+    return _spread(ids, settled, near)
 
 
 def true_links(texts: pd.DataFrame, hashes: dict[bytes, int]) -> Iterator[tuple[int, int]]:
@@ -287,28 +325,35 @@ def true_links(texts: pd.DataFrame, hashes: dict[bytes, int]) -> Iterator[tuple[
     return _spread(texts["doc_id"].to_numpy(), texts["settled"].to_numpy(), near)
 
 
-def _as_links(tile: pd.DataFrame, key: str, pairs: Iterable[tuple[int, int]]) -> pd.DataFrame:
-    """The links of a tile and, where its group has more tiles, the rows left apart from the hub.
+def _apart(ids: np.ndarray, hub: int, pairs: list[tuple[int, int]]) -> Iterable[int]:
+    """The rows of a tile that no links connect to its hub."""
+    near: dict[int, list[int]] = {i: [] for i in ids.tolist()}
+    for a, b in pairs:
+        near[a].append(b)
+        near[b].append(a)
+    front = [hub]
+    while front:
+        front += near.pop(front.pop(), [])
+    return near
 
-    Links come in the order in which ``_spread`` reaches texts, each from one reached before.
-    """
-    pairs = list(pairs)
-    rows = [(a, b, False) for a, b in pairs]
-    if tile["tiles"].iloc[0] > 1:
-        start = {i: i for i in tile["doc_id"]}
-        for a, b in pairs:
-            start[b] = start[a]
-        with_hub, group = start[tile["hub"].iloc[0]], tile[key].iloc[0]
-        rows += [(group, i, True) for i, first in start.items() if first != with_hub]
+
+def _found(rows: list[tuple[int, int, bool]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["a", "b", "apart"]).astype({"a": "int64", "b": "int64", "apart": bool})
 
 
-def _links_of_pairs(points: pd.DataFrame, group: np.ndarray) -> pd.DataFrame:
-    """Links within groups of two rows, which most keys have, all at once."""
-    first = np.flatnonzero(group[1:] == group[:-1])
-    size, ids, count = points["n_shingles"].to_numpy(), points["doc_id"].to_numpy(), _vectors(points["counts"])
-    ok = first[_may_link(np.minimum(count[first], count[first + 1]).sum(axis=1), size[first], size[first + 1])]
-    return pd.DataFrame({"a": ids[ok], "b": ids[ok + 1], "apart": False})
+def _compared(tiles: pd.DataFrame, by: list[str], links) -> list[tuple[int, int, bool]]:
+    """The links that ``links(rows)`` finds in each tile and, where its group has more tiles, the rows left
+    apart from the hub.  The tiles' rows come one after the other."""
+    keys, ids, hubs, count = (tiles[c].to_numpy() for c in (by[0], "doc_id", "hub", "tiles"))
+    place = tiles[by].to_numpy()
+    borders = np.flatnonzero(np.append(len(tiles) > 0, (place[1:] != place[:-1]).any(axis=1)))
+    out = []
+    for start, end in zip(borders.tolist(), [*borders[1:].tolist(), len(tiles)]):
+        pairs = list(links(np.arange(start, end))) if end > start + 1 else []
+        out += [(a, b, False) for a, b in pairs]
+        if count[start] > 1:
+            out += [(keys[start], i, True) for i in _apart(ids[start:end], hubs[start], pairs)]
+    return out
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
@@ -327,13 +372,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     points = owners.select(F.col("owner").alias("doc_id"), "n_shingles", "keys", "counts")
 
     def bounded(groups: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
-        for points in groups:
-            group = points.groupby(by, sort=False).ngroup().to_numpy()
-            rows = np.bincount(group)[group]
-            pairs = (rows == 2) & (points["tiles"] == 1).to_numpy()
-            yield _links_of_pairs(points[pairs], group[pairs])
-            for _, larger in points[~pairs & (rows > 1)].groupby(by, sort=False):
-                yield _as_links(larger, "key", bounded_links(larger))
+        for rows in groups:
+            group = rows.groupby(by, sort=False).ngroup().to_numpy()
+            pairs = (np.bincount(group)[group] == 2) & (rows["tiles"] == 1).to_numpy()  # what most keys have
+            found = Points(rows[pairs]).links_of_pairs(np.arange(0, pairs.sum(), 2))
+            larger = rows[~pairs]
+            yield _found([(a, b, False) for a, b in found] + _compared(larger, by, Points(larger).links))
 
     rough = components(links_within(
         meetings(points), "key", bounded, lambda rows: rows.join(points.drop("keys"), "doc_id")
@@ -346,8 +390,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     def verified(groups: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for texts in groups:
-            for _, tile in texts.groupby(by, sort=False):
-                yield _as_links(tile, "component", true_links(tile, hashes))
+            yield _found(_compared(texts, by, lambda rows: true_links(texts.iloc[rows], hashes)))
 
     linked = components(links_within(clusters, "component", verified, lambda rows: docs.join(rows, "doc_id")))
     owned = owners.select("digest", "owner").join(linked, F.col("owner") == F.col("node"), "left").select(
