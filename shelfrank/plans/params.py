@@ -46,3 +46,9 @@ BACKTEST_START = "2026-03-29"
 
 # Since when every version of a list is kept when replaced ones are removed from the history.
 KEPT_SINCE = _dt.datetime(2026, 4, 26, tzinfo=_dt.timezone.utc)
+
+# A day's rows are taken for lost if so few have a smaller chance than this.
+OUTAGE_CHANCE = 0.00001
+
+# First recommendation date of the trial that decides which model serves an advertiser.
+TRIAL_START = "2026-04-04"
