@@ -237,19 +237,59 @@ def _side_by_side(left: DataFrame, right: DataFrame, key: list[str], value: str,
     )
 
 
-def changed_lists(early: DataFrame, final: DataFrame) -> DataFrame:
-    """Per (model, advertiser_id, date): list lengths and the first rank that differs."""
-    key = ["model", "advertiser_id", "date", "rank"]
-    pairs = _side_by_side(early, final, key, "product_reco", ("early", "final"))
-    differs = ~F.col("early").eqNullSafe(F.col("final"))
+def _as_known_and_final(daily: DataFrame, counts: list[str], start, end, days: int) -> DataFrame:
+    """Sums of ``counts`` per advertiser, product, ``reco_date`` and ``version`` from counts by first run.
+
+    Version ``early`` has the rows that had arrived when the date's run started, ``final`` all of them.
+    """
+    spread = spread_to_reco_dates(daily.repartition("advertiser_id", "product_id"), start, end, days)
+    known = F.col("reco_date") >= F.col("first_run")
+    early = [F.sum(F.when(known, F.col(c)).otherwise(0)).alias(f"_{c}") for c in counts]
+    sums = spread.groupBy("advertiser_id", "product_id", "reco_date").agg(*[F.sum(c).alias(c) for c in counts], *early)
+
+    def version(name: str, prefix: str) -> Column:
+        return F.struct(F.lit(name).alias("version"), *[F.col(prefix + c).alias(c) for c in counts])
+
+    both = F.explode(F.array(version("early", "_"), version("final", ""))).alias("_version")
+    return sums.select("advertiser_id", "product_id", "reco_date", both).select("*", "_version.*").drop("_version")
+
+
+def changed_by_late_rows(
+    advertiser_ids: DataFrame, product_views: DataFrame, ads_views: DataFrame, start, end, days: int = 7, k: int = 20
+) -> DataFrame:
+    """Lists of [start, end] that differ between the run's own time and now: lengths and the first rank that differs.
+
+    Each log is scanned and counted once; both versions of a list are ranked from the same counts.
+    """
+    active = active_side(advertiser_ids)
+    views = _daily(product_views, [F.count(F.lit(1)).alias("views")], active, start, end, days, as_known=True)
+    ads = _daily(
+        ads_views.where(is_impression() | is_click()),
+        [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")],
+        active, start, end, days, as_known=True,
+    )
+    group = ["advertiser_id", "reco_date", "version"]
+    viewed = _as_known_and_final(views, ["views"], start, end, days).where("views > 0")
+    scored = ctr_scores(_as_known_and_final(ads, ["impressions", "clicks"], start, end, days))
+    columns = ["model", "advertiser_id", F.col("reco_date").alias("date"), "version", "rank", "product_id"]
+    lists = [
+        ranked.withColumn("model", F.lit(model)).select(*columns)
+        for model, ranked in ((TOP_PRODUCT, top_k(viewed, group, "views", k)), (TOP_CTR, top_k(scored, group, "ctr", k)))
+    ]
+
+    def products(version: str) -> Column:  # k at most, and ranks have no gaps, so a place in the array is a rank
+        listed = F.when(F.col("version") == version, F.struct("rank", "product_id"))
+        return F.array_sort(F.collect_list(listed)).alias(version)
+
+    differs = lambda rank: ~F.try_element_at("early", rank).eqNullSafe(F.try_element_at("final", rank))
+    ranks = F.sequence(F.lit(1), F.greatest(F.size("early"), F.size("final")))
     return (
-        pairs.groupBy("model", "advertiser_id", "date")
-        .agg(
-            F.sum("_early").cast("int").alias("early_len"),
-            F.sum("_final").cast("int").alias("final_len"),
-            F.min(F.when(differs, F.col("rank"))).cast("int").alias("first_diff_rank"),
-        )
-        .where(F.col("first_diff_rank").isNotNull())
+        lists[0].unionByName(lists[1])
+        .groupBy("model", "advertiser_id", "date")
+        .agg(products("early"), products("final"))
+        .select("model", "advertiser_id", "date", F.size("early").alias("early_len"), F.size("final").alias("final_len"),
+                F.array_min(F.filter(ranks, differs)).alias("first_diff_rank"))
+        .where("first_diff_rank is not null")
     )
 
 
@@ -353,9 +393,7 @@ def rankings_as_known_at_run_time_query(spark: SparkSession, data_dir: str, star
 def rankings_changed_by_late_rows_query(spark: SparkSession, data_dir: str, start=params.RANGE_START,
                                         end=params.RANGE_END, days=params.WINDOW_DAYS, k=params.TOP_K):
     i = Inputs(spark, data_dir)
-    early = range_rankings(i.advertiser_ids(), i.product_views(), i.ads_views(), start, end, days, k, as_known=True)
-    final = range_rankings(i.advertiser_ids(), i.product_views(), i.ads_views(), start, end, days, k)
-    return changed_lists(early, final)
+    return changed_by_late_rows(i.advertiser_ids(), i.product_views(), i.ads_views(), start, end, days, k)
 
 
 def history_vs_recompute_query(spark: SparkSession, data_dir: str, start=params.HISTORY_START,

@@ -10,7 +10,8 @@ The history store grows by loads that count once they are committed (see
   model whose date the target already holds.  JDBC writes commit per partition, so an
   interrupted export can leave part of a day in the target; rerunning skips that model
   for the date, and the partial rows have to be removed by hand.  The Parquet store is
-  the record, the database a serving copy.
+  the record, the database a serving copy;
+* ranking files hold one model's lists of one date as CSV, for loaders that work from files.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.dates import parse_day
+from shelfrank.functions.dates import day_range, parse_day
 from shelfrank.functions.events import MODELS
 from shelfrank.plans import params
+from shelfrank.plans.backfill import ALL_ROWS, RANKINGS_FOR_RANGE_SQL, range_rankings
 from shelfrank.plans.ranking import DAILY_RANKINGS_SQL, both_models
-from shelfrank.sinks import store
+from shelfrank.sinks import ranking_files, store
 from shelfrank.sinks.workspace import run_folder
 from shelfrank.sources.tables import Inputs
 
@@ -50,6 +52,13 @@ SELECT * FROM ({DAILY_RANKINGS_SQL}) r
 WHERE NOT EXISTS (SELECT 1 FROM reco_history t WHERE t.model = r.model AND t.date = r.date)
 """
 
+EXPORT_RANKING_FILES_SQL = f"""
+SELECT model || '_' || date || '.csv' AS file,
+       row_number() OVER (PARTITION BY model, date ORDER BY advertiser_id, product_reco)::INTEGER AS position,
+       advertiser_id, date::VARCHAR AS date, product_reco AS product_id, rank || '.0' AS rank
+FROM ({RANKINGS_FOR_RANGE_SQL.replace("{arrival}", ALL_ROWS)}) r
+"""
+
 # ------------------------------------------------------------------ frames
 
 
@@ -146,3 +155,15 @@ def export_history_to_database_query(spark: SparkSession, data_dir: str, reco_da
     i = Inputs(spark, data_dir)
     rankings = both_models(i.advertiser_ids(), i.product_views(), i.ads_views(), reco_date)
     return rows_to_export(rankings, i.reco_history().where(F.col("date") == F.lit(parse_day(reco_date))))
+
+
+def export_ranking_files_job(
+    spark: SparkSession, data_dir: str, start=params.RANGE_START, end=params.RANGE_END,
+    days=params.WINDOW_DAYS, k=params.TOP_K,
+) -> DataFrame:
+    """Write a CSV file per model and date of the range, and return what the files hold."""
+    i = Inputs(spark, data_dir)
+    root = run_folder(spark, "files")
+    rankings = range_rankings(i.advertiser_ids(), i.product_views(), i.ads_views(), start, end, days, k)
+    ranking_files.write_ranking_files(rankings, root, day_range(start, end), MODELS)
+    return ranking_files.read_ranking_files(spark, root)

@@ -46,10 +46,14 @@ def test_rankings_as_known_at_run_time(spark):
     assert_same(b.rankings_as_known_at_run_time_query(spark, d), range_sql(R, b.ARRIVED_BEFORE_RUN), d)
 
 
-def test_rankings_changed_by_late_rows(spark):
-    d = data_dir()
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_rankings_changed_by_late_rows(spark, sf):
+    d = data_dir(sf)
     sql = b.RANKINGS_CHANGED_BY_LATE_ROWS_SQL.format(early=range_sql(R, b.ARRIVED_BEFORE_RUN), final=range_sql(R))
-    assert_same(b.rankings_changed_by_late_rows_query(spark, d), sql, d)
+    changed = b.rankings_changed_by_late_rows_query(spark, d)
+    assert_same(changed, sql, d)
+    files = [line for line in changed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in line]
+    assert len([f for f in files if "received_at" in f]) == 2  # one scan of each log
 
 
 def test_history_vs_recompute(spark):
