@@ -5,6 +5,7 @@ the same pair in the licence phrases.  A match votes for its diagonal, the text
 minus the phrase position, since a phrase copied into a text has all its votes on one
 diagonal.  A word added or dropped in a copy moves the rest to a neighbouring diagonal,
 so neighbours are merged before a span is accepted by the share of the phrase it covers.
+Merged diagonals lie close together, so the phrase's words in another order are no copy.
 """
 
 from __future__ import annotations
@@ -88,8 +89,9 @@ NOTICES = {
 # Share of a notice's word pairs that a span must have.
 COVER = 0.8
 
-# Words that a copy may add or drop at one place.
+# Words that a copy may add or drop at one place, and in all.
 SLIP = 3
+DRIFT = 8
 
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -137,13 +139,15 @@ def licence_spans(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
     )
     by_start = Window.partitionBy("doc_id", "phrase").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(by_start) > SLIP)
+    merged = F.bit_or("votes").over(by_start.rangeBetween(0, DRIFT))
+    votes = F.when(F.col("exact"), F.col("votes")).otherwise(merged)
     return (
         hits.withColumn("_span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_start))
-        .groupBy("doc_id", "phrase", "label", "exact", "pairs", "_span")
-        .agg(F.min("start").cast("long").alias("start"), F.bit_or("votes").alias("votes"),
-             F.max("n_words").alias("n_words"))
-        .withColumn("cover", F.bit_count("votes") / F.col("pairs"))
-        .drop("votes", "pairs", "_span")
+        .withColumn("_cover", F.bit_count(votes) / F.col("pairs"))
+        .groupBy("doc_id", "phrase", "label", "exact", "_span")
+        .agg(F.max(F.struct("_cover", (-F.col("start")).alias("_before"))).alias("_best"), F.max("n_words").alias("n_words"))
+        .select("doc_id", "n_words", "phrase", "label", "exact", (-F.col("_best._before")).cast("long").alias("start"),
+                F.col("_best._cover").alias("cover"))
     )
 
 

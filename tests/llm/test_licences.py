@@ -43,6 +43,17 @@ def test_notices_may_differ_in_a_few_words(spark):
     assert [found[i].labels for i in (1, 2, 3, 4)] == ["bsd", "bsd", "", ""]
 
 
+def test_word_pairs_in_another_order_are_no_copy(spark):
+    rng, words = random.Random(7), NOTICE.split()
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    once = " ".join(rng.sample(pairs, len(pairs)))
+    anew = " ".join(" ".join(rng.sample(pairs, len(pairs))) for _ in range(20))
+    spread = " ".join(" ".join([*words[i : i + 4], "and", "so", "on"]) for i in range(0, len(words), 4))
+    texts = {1: once, 2: " ".join([once] * 20), 3: anew, 4: spread, 5: f"{anew} {NOTICE} {anew}"}
+    found = rows_by_id(licences.licence_report(documents(spark, texts)))
+    assert [found[i].labels for i in texts] == ["", "", "", "", "bsd"]
+
+
 def test_later_clauses_tell_the_licence(spark):
     texts = {
         "mit": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
