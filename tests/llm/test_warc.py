@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import json
 import random
 import zipfile
 
@@ -63,3 +65,41 @@ def test_members_are_found_through_the_directory(tmp_path, monkeypatch, wide):
             at, size = members[name]
             file.seek(at)
             assert file.read(size) == content
+
+
+def test_records_have_the_fields_that_the_format_requires(spark):
+    table = spark.createDataFrame([(1, "http://a.example/", "x"), (2, "http://[", "x")], PAGES)  # made up, one malformed
+    path = warc.write_archives(table.coalesce(1), run_folder(spark, "test")).first().path
+    with zipfile.ZipFile(path.removeprefix("file:")) as archive:
+        text = gzip.decompress(archive.read(warc.RECORDS)).decode()
+        index = archive.read(warc.INDEX).decode().splitlines()
+    for record in text.split("WARC/1.1\r\n")[1:]:
+        fields = dict(line.split(": ", 1) for line in record.split("\r\n\r\n")[0].split("\r\n"))
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= fields.keys()
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+    assert len(index) == 2 and index == sorted(index) and any(line.startswith("example,a)/ 20") for line in index)
+
+
+@pytest.mark.parametrize("index_name", ["indexes/index.cdx", "indexes/index.cdx.gz"])
+def test_archives_of_other_writers_are_read(spark, tmp_path, index_name):
+    # a made-up crawl: two files of records, one of which starts with a description of the crawl
+    def record(kind, block, *fields):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", "WARC-Date: 2026-01-01T00:00:00Z", *fields]
+        return gzip.compress("\r\n".join([*head, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n")
+
+    page = record("response", b"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\nhello", "WARC-Target-URI: http://b.example/")
+    again = record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", "WARC-Payload-Digest: sha1:ABC", "warc-target-uri: http://b.example/2")
+    about, lines = record("warcinfo", b"software: none"), ["!meta made up"]
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as archive:
+        archive.writestr("archive/a.warc.gz", about + page + about + page)
+        archive.writestr("archive/b.warc.gz", again)
+        for name, at, size in [("b", 0, len(again)), ("a", 2 * len(about) + len(page), len(page)), ("a", len(about), len(page))]:
+            lines.append("example,b)/ 20260101000000 " + json.dumps({"offset": at, "length": str(size), "filename": f"{name}.warc.gz"}))
+        index = "\n".join(lines).encode()
+        archive.writestr(index_name, gzip.compress(index) if index_name.endswith("gz") else index)
+        archive.writestr("datapackage.json", "{}", zipfile.ZIP_DEFLATED)
+    found = warc.read_archives(spark.createDataFrame([(str(tmp_path / "crawl.wacz"),)], "path string")).collect()
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
+    response = (None, "http://b.example/", "response", None, 5, digest, "<urn:uuid:1>", b"hello")
+    revisit = (None, "http://b.example/2", "revisit", None, None, "ABC", "<urn:uuid:1>", None)
+    assert sorted(map(tuple, found), key=str) == sorted([response, response, revisit], key=str)
