@@ -33,15 +33,26 @@ RANKING_FILE = StructType([f for f in schemas.DAILY_RANKING.fields if f.name !=
 
 # ---------------------------------------------------------------- loads
 
+# How Parquet files are laid out for lookups by advertiser.
+LOOKUP_FILES = {
+    "parquet.block.size": 16 << 20,
+    "parquet.bloom.filter.enabled#advertiser_id": True,
+    "parquet.bloom.filter.expected.ndv#advertiser_id": 100_000,
+}
+
 
 def publish(rows: DataFrame, root: str, replaces: Iterable[tuple] = (), by: tuple[str, ...] = ("model", "date")) -> None:
     """Add ``rows`` to the store at ``root`` as one load, in one folder for each value of the columns ``by``.
 
     Earlier rows of each model and date (or other columns ``by``) in ``replaces`` stop counting, also where
     ``rows`` has none for it.  Rows of a folder are written together, large ones by several tasks.
+
+    Files are sorted by advertiser, in small row groups with a bloom filter of their advertisers, so
+    a lookup of one advertiser reads few of a day's row groups.
     """
     spark, root, load = rows.sparkSession, root.rstrip("/"), f"load={uuid.uuid4()}"
-    rows.hint("rebalance", *map(F.col, by)).write.partitionBy(*by).parquet(f"{root}/rows/{load}")
+    together = rows.hint("rebalance", *map(F.col, by)).sortWithinPartitions(*by, "advertiser_id")
+    together.write.options(**LOOKUP_FILES).partitionBy(*by).parquet(f"{root}/rows/{load}")
     turn, folders = versions.current(spark, root)
     gone = {tuple(map(str, values)) for values in replaces}
     kept = [f for f in folders if tuple(unquote(v.split("=", 1)[1]) for v in f.split("/")[1:]) not in gone]

@@ -8,13 +8,15 @@ applied afterwards are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfrank import schemas
 
@@ -73,6 +75,9 @@ CSV_NULL = "\\N"
 # Texts that look like the marker are written with one more backslash.
 LIKE_NULL = r"^\\+N\z"
 
+# Files of a delivery whose headers are read at the same time.
+HEADERS_AT_ONCE = 16
+
 
 def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: bool = False) -> DataFrame:
     """Read a CSV with a header, binding columns by name rather than by position.
@@ -85,7 +90,7 @@ def read_csv(spark: SparkSession, path: str, declared: StructType, multi_line: b
     each file in one task, so leave it off for large files without such values.
     """
     raw = _csv_reader(spark, multi_line).option("header", True).csv(path)
-    _column_places(raw.columns, declared, path)
+    _check_header(raw.columns, declared, path)
     return _typed(raw, declared)
 
 
@@ -93,24 +98,29 @@ def read_csv_delivery(spark: SparkSession, path: str, declared: StructType) -> D
     """Read all CSV files in and under the folder ``path``, each with a header and an order of columns of its own.
 
     Values are read as by :func:`read_csv` and may span lines, so each file is read by one task.
-    A file that lacks a column, or holds a value that can't be cast, fails the read.  Files
-    have no columns besides the declared ones.
-    """
-    names = declared.fieldNames()
-    texts = ", ".join(f"`{name}` string" for name in names)
+    A file that lacks a column fails this call, and a value that can't be cast fails the read.
+    Further columns are left out, and files without a header hold no rows.
 
-    def by_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        path, places = None, []
-        for batch in batches:
-            for file, rows in batch.groupby("_file", sort=False):
-                if file != path:  # a file's rows come in order, its header first
-                    path, places = file, _column_places(rows.iloc[0, :-1].tolist(), declared, file)
-                    rows = rows.iloc[1:]
-                ordered = rows.iloc[:, places]
-                yield ordered.set_axis(names, axis=1)
-
-    cells = _csv_reader(spark, multi_line=True).option("recursiveFileLookup", True).schema(texts).csv(path)
-    return _typed(cells.select("*", F.col("_metadata.file_path").alias("_file")).mapInPandas(by_header, texts), declared)
+    The driver reads the first line of every file, several files at a time.  Files with the same
+    header are then read by one scan.
+    """
+    reader = _csv_reader(spark, multi_line=True).option("recursiveFileLookup", True)
+    files = [unquote(f) for f in reader.schema("line string").csv(path).inputFiles()]
+    first_line = _csv_reader(spark, multi_line=False).option("header", True)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = pool.map(lambda file: tuple(first_line.csv(file).columns), files)
+        by_header: dict[tuple[str, ...], list[str]] = {}
+        for file, header in zip(files, headers, strict=True):
+            by_header.setdefault(header, []).append(file)
+    by_header.pop((), None)
+    scans = []
+    for header, alike in by_header.items():
+        _check_header(header, declared, alike[0])
+        texts = StructType([StructField(name, StringType()) for name in header])
+        cells = _csv_reader(spark, multi_line=True).option("header", True).schema(texts).csv(alike)
+        scans.append(cells.select(*declared.fieldNames()))
+    nothing = spark.createDataFrame([], StructType([StructField(name, StringType()) for name in declared.fieldNames()]))
+    return _typed(reduce(DataFrame.union, scans) if scans else nothing, declared)
 
 
 def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
@@ -123,11 +133,10 @@ def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     )
 
 
-def _column_places(header: list[str], declared: StructType, path: str) -> list[int]:
+def _check_header(header: Sequence[str], declared: StructType, path: str) -> None:
     missing = [name for name in declared.fieldNames() if name not in header]
     if missing:
         raise SchemaMismatch(f"CSV {path!r} lacks columns {missing}")
-    return [header.index(name) for name in declared.fieldNames()]
 
 
 def _typed(raw: DataFrame, declared: StructType) -> DataFrame:

@@ -74,7 +74,7 @@ def test_tables_with_other_columns_are_refused(spark, tmp_path):
     assert read_table(spark, f"{tmp_path}/more", "advertiser_ids").columns == ["advertiser_id"]
 
 
-def test_delivery_binds_columns_by_each_files_header(spark):
+def test_delivery_binds_columns_by_each_files_header(spark, tmp_path):
     # Made-up rows for this test only.
     at = dt.datetime(2026, 4, 1, 1, 2, 3, 4567, tzinfo=dt.timezone.utc)
     texts = ["", None, "NA", "null", "\\N", "\\", "a\\", '\\"', '"', 'x","y', " p ", "\t", "007", "a\nb", "a\r\nb\r", "é,ß", "#1", "'"]
@@ -85,8 +85,13 @@ def test_delivery_binds_columns_by_each_files_header(spark):
     store.write_csv(df.select(*reversed(df.columns)), f"{out}/ads/b")
     back = read_csv_delivery(spark, f"{out}/ads", schemas.ADS_VIEWS)
     assert same_rows(spark_rows(back), rows + rows)
+    assert "Python" not in back._jdf.queryExecution().toString()
     store.write_csv(df.select("advertiser_id").coalesce(1), f"{out}/ids")
     assert same_rows(spark_rows(read_csv_delivery(spark, f"{out}/ids", schemas.ADVERTISER_IDS)), [(t,) for t in texts])
+    store.write_csv(df.withColumn("more", F.lit("x")).select("more", *df.columns), f"{out}/ads/more columns, %41")
+    (tmp_path / "none").mkdir()
+    assert same_rows(spark_rows(read_csv_delivery(spark, f"{out}/ads", schemas.ADS_VIEWS)), rows * 3)
+    assert read_csv_delivery(spark, str(tmp_path / "none"), schemas.ADS_VIEWS).count() == 0
     store.write_csv(df.drop("type"), f"{out}/ads/c")
     with pytest.raises(Exception, match="lacks columns"):
         read_csv_delivery(spark, f"{out}/ads", schemas.ADS_VIEWS).collect()

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from comparing import assert_same, data_dir
-from shelfrank.plans import ranking, retention
+from shelfrank.plans import ranking, retention, serving
 from shelfrank.sinks import store, versions
 from shelfrank.sources.tables import Inputs, read_csv
 
@@ -105,3 +107,26 @@ def test_clean_up_removes_replaced_lists_only(spark, tmp_path):
     assert begun.count() == held > cleaned.count()
     retention.clean_up_history(spark, root, dt.datetime(2026, 4, 26, tzinfo=dt.timezone.utc))
     assert versions.current(spark, root)[0] == turn  # nothing was left to do
+
+
+def test_a_lookup_reads_few_row_groups(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "history")
+    rows = spark.range(40_000).select(
+        F.lit("top_ctr").alias("model"),
+        F.sha1((F.col("id") % 2_000).cast("string")).alias("advertiser_id"),
+        F.lit(DAY).alias("date"),
+        F.sha1(F.col("id").cast("string")).alias("product_reco"),
+        (F.floor(F.col("id") / 2_000) + 1).cast("int").alias("rank"),
+    )
+    monkeypatch.setitem(store.LOOKUP_FILES, "parquet.block.size", 50_000)  # many row groups from few rows
+    store.append_history(rows.repartition(4), root, 1, AT)
+    history, wanted = store.read_history(spark, root), rows.first().advertiser_id
+    groups = []
+    for file in history.inputFiles():
+        meta = pq.ParquetFile(file.removeprefix("file://")).metadata
+        groups += [meta.row_group(i).column(0) for i in range(meta.num_row_groups)]
+    assert {g.path_in_schema for g in groups} == {"advertiser_id"} and len(groups) >= 20
+    assert sum(g.statistics.min <= wanted <= g.statistics.max for g in groups) <= 2
+    found = serving.recommendations(history, "top_ctr", DAY, wanted)
+    assert f"EqualTo(advertiser_id,{wanted})" in found._jdf.queryExecution().toString()
+    assert [r.rank for r in found.collect()] == list(range(1, 21))
