@@ -2,8 +2,9 @@
 
 Forced-boundary splitting: two neighbouring bytes that stand side by side inside no
 vocabulary token can never be merged, so the text may be cut between them.  White space
-is such a boundary everywhere, and further ones lie inside words.  The fragments are
-encoded on their own, each distinct one once per task, and their ids are concatenated.
+is such a boundary everywhere, and further ones lie inside words.  What lies between white
+space is cut at these and encoded piece by piece, once per task for each distinct fragment,
+and the ids are concatenated.
 The result is the same as encoding the text in one piece, while the work and memory per
 call are bounded by the fragment rather than by the text.
 
@@ -29,9 +30,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # which changes no result.
 MEMO_SIZE = 500_000
 
-# Fragments with more characters are also cut inside their words.
-LONG = 100
-
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
     """``name`` in the folder that the environment variable TOKENIZER_DIR names."""
@@ -61,7 +59,7 @@ class FragmentEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def _inside(self, fragment: str) -> list[int]:
-        """Ids of a long fragment, cut further at the boundaries inside its words."""
+        """Ids of a fragment, cut further at the boundaries inside its words."""
         ids: list[int] = []
         for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(self.whole.normalizer.normalize_str(fragment)):
             start = 0
@@ -73,13 +71,9 @@ class FragmentEncoder:
         return ids
 
     def _learn(self, fragments: list[str]) -> None:
-        cut = [f for f in fragments if len(f) > LONG and not any(s in f for s in self.special)]
-        self.known.update((f, pack(self._inside(f))) for f in cut)
-        rest = [f for f in fragments if f not in self.known]
-        for i in range(0, len(rest), 10_000):
-            part = rest[i : i + 10_000]
-            found = self.whole.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((f, pack(e.ids)) for f, e in zip(part, found, strict=True))
+        for f in fragments:  # the tokenizer itself finds special tokens, which it takes whole
+            special = any(s in f for s in self.special)
+            self.known[f] = pack(self.whole.encode(f, add_special_tokens=False).ids if special else self._inside(f))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         out = []
