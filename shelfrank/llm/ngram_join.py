@@ -1,9 +1,9 @@
 """Joining texts whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
 
 Texts that share that much nearly always share many of the few 5-grams that come first in a
-hashed order, so they meet under a common key.  Keys that very many texts have, such as those
-of a passage that the whole corpus quotes, are left to the texts that have little else: all
-others also share a rarer key with every text they link to.  Under each key the texts are points of a
+hashed order, so they meet under a common key.  Each text leaves out those of its keys that
+most texts have, such as those of a passage that the whole corpus quotes: it also shares a
+rarer key with every text it links to.  Under each key the texts are points of a
 count-vector R-tree: the 5-grams are hashed into groups, a point holds the count of each
 group, and the sum over the groups of the smaller of two counts bounds from above how many
 5-grams two texts share.  A leaf is a run of points of similar size, and leaves are compared
@@ -173,21 +173,20 @@ def links_within(rows: DataFrame, key: str, compare, complete=lambda rows: rows)
 def meetings(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``key``: which texts (``doc_id``, ``n_shingles``, ``keys``) meet under which keys.
 
-    Every two texts that link meet at least once.  Of keys that the same texts have, one is enough.  A key
-    of more than ``TILE`` texts is for those that have more such keys than linked texts may share by chance;
-    any other text shares a rarer key with each text it links to.
+    Every two texts that link meet at least once.  They share more keys than each text leaves out, and
+    each leaves out the keys that most texts have, so the rarest key that they share is still there.
+    Of keys that the same texts have, one is enough.
     """
     keyed = texts.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"_members{i}") for i in range(2)]
     groups = keyed.groupBy(F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *members).where("_rows > 1")
     alike = Window.partitionBy("_rows", "_members0", "_members1")
-    groups = groups.select("_key", (F.col("_rows") > TILE).alias("common"), (F.min("_key").over(alike) == F.col("_key")).alias("one"))
-    held = keyed.join(groups, F.col("key") == F.col("_key")).where("common or one").drop("_key").checkpoint()
+    groups = groups.select("_key", "_rows", (F.min("_key").over(alike) == F.col("_key")).alias("_one"))
     few = F.when(F.col("n_shingles") * 100 <= KEYS * PERCENT, F.ceil(F.col("n_shingles") * PERCENT / 100) - 1)
-    common = held.where("common").groupBy("doc_id", "n_shingles").agg(F.count(F.lit(1)).alias("_common"))
-    full = common.where(F.col("_common") > F.coalesce(few, F.lit(SURELY_SHARED))).select("doc_id").distinct()
-    left = held.where("common and one").join(full, "doc_id", "left_semi")
-    return held.where("not common").select("doc_id", "key").union(left.select("doc_id", "key"))
+    commonest = Window.partitionBy("doc_id").orderBy(F.desc("_rows"), F.desc("key"))
+    held = keyed.join(groups, F.col("key") == F.col("_key")).withColumn("_place", F.row_number().over(commonest))
+    rarer = F.col("_place") > F.coalesce(few, F.lit(SURELY_SHARED))
+    return held.where(rarer & F.col("_one")).select("doc_id", "key").checkpoint()
 
 
 def groups_of(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
