@@ -175,7 +175,8 @@ def meetings(texts: DataFrame) -> DataFrame:
 
     Every two texts that link meet at least once.  They share more keys than each text leaves out, and
     each leaves out the keys that most texts have, so the rarest key that they share is still there.
-    Of keys that the same texts have, one is enough.
+    Of keys that the same texts have, one is enough.  Under a key of more than ``TILE`` texts only those of
+    similar size meet: each goes to the band of its size, and to the next one if it can link into it.
     """
     keyed = texts.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"_members{i}") for i in range(2)]
@@ -186,7 +187,12 @@ def meetings(texts: DataFrame) -> DataFrame:
     commonest = Window.partitionBy("doc_id").orderBy(F.desc("_rows"), F.desc("key"))
     held = keyed.join(groups, F.col("key") == F.col("_key")).withColumn("_place", F.row_number().over(commonest))
     rarer = F.col("_place") > F.coalesce(few, F.lit(SURELY_SHARED))
-    return held.where(rarer & F.col("_one")).select("doc_id", "key").checkpoint()
+    band = F.length(F.bin("n_shingles"))  # sizes from 2 ** (band - 1) to 2 ** band - 1
+    reaches_next = F.col("n_shingles") * 100 >= PERCENT * F.pow(F.lit(2.0), band)
+    bands = F.when(reaches_next, F.array(band, band + 1)).otherwise(F.array(band))
+    by_size = F.transform(bands, lambda b: F.xxhash64("key", b))
+    places = F.when(F.col("_rows") > TILE, by_size).otherwise(F.array("key"))
+    return held.where(rarer & F.col("_one")).select("doc_id", F.explode(places).alias("key")).checkpoint()
 
 
 def groups_of(batches: Iterable[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
