@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import parse_day
-from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT
+from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, ctr
 from shelfrank.operators.active import active_side, keep_active
 from shelfrank.operators.history import LIST_KEY, current_history
-from shelfrank.operators.scoring import ad_counts, ctr_scores, spread_to_reco_dates, view_counts
+from shelfrank.operators.scoring import ad_counts, dealt_by_product, spread_to_reco_dates, view_counts
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
 from shelfrank.plans.backfill import ALL_ROWS, RANKINGS_FOR_RANGE_SQL
@@ -132,41 +132,50 @@ def window_backtest(
     """Both models' lists for several window lengths, scored by the clicks of the day they serve.
 
     One row per model and length, over the recommendation dates from ``start`` to ``end``
-    that have a click.  Each log is counted per day once; the daily counts are spread to the
-    windows of all lengths together, and ranked per advertiser, date and length.
+    that have a click.  Each log is counted per day once, and both logs' counts are dealt out
+    together: all lengths are summed in one pass, and a product's clicks of the day it is listed for are
+    at hand where lists are cut, so no list has to be joined to them.
     """
     first, last = parse_day(start), parse_day(end)
     active = active_side(advertiser_ids)
     span = F.col("date").between(F.lit(first - _dt.timedelta(days=max(windows))), F.lit(last))
     views = keep_active(view_counts(product_views.where(span), PRODUCT_DAY), active)
     ads = keep_active(ad_counts(ads_views.where(span), PRODUCT_DAY), active).where("impressions + clicks > 0").checkpoint()
-    clicks = ads.where((F.col("clicks") > 0) & (F.col("date") >= F.lit(first))).select(*PRODUCT_DAY, "clicks")
-    lengths = F.explode(F.array(*map(F.lit, windows)))
-    group = ["advertiser_id", "reco_date", "window_days"]
-
-    def over_windows(daily: DataFrame, *counted: str) -> DataFrame:
-        # moved before each row becomes many; the sums then need no shuffle of their own
-        rows = daily.repartition("advertiser_id", "product_id").withColumn("window_days", lengths)
-        spread = spread_to_reco_dates(rows, first, last, F.col("window_days"))
-        return spread.groupBy("product_id", *group).agg(*[F.sum(c).alias(c) for c in counted])
-
-    lists = [
-        (TOP_PRODUCT, top_k(over_windows(views, "views"), group, "views", k)),
-        (TOP_CTR, top_k(ctr_scores(over_windows(ads, "impressions", "clicks")), group, "ctr", k)),
+    clicks = ads.where((F.col("clicks") > 0) & (F.col("date") >= F.lit(first))).select("date", "clicks")
+    # a row here becomes one per date and then one per list
+    daily = dealt_by_product(views.unionByName(ads, allowMissingColumns=True), times=4)
+    spread = spread_to_reco_dates(daily, first, last, max(windows), own_day=F.coalesce("clicks", F.lit(0)) > 0)
+    age = F.date_diff("reco_date", "date")
+    sums = spread.groupBy("advertiser_id", "product_id", "reco_date").agg(
+        F.coalesce(F.sum(F.when(age == 0, F.col("clicks"))), F.lit(0)).alias("caught"),
+        *[
+            F.coalesce(F.sum(F.when(age.between(1, w), F.col(c))), F.lit(0)).alias(f"{c}_{w}")
+            for w in windows for c in ("views", "impressions", "clicks")
+        ],
+    )
+
+    def entry(model: str, days: int, score: Column) -> Column:
+        return F.struct(F.lit(model).alias("model"), F.lit(days).alias("window_days"), score.alias("score"))
+
+    entries = [
+        entry(*of) for w in windows for of in (
+            (TOP_PRODUCT, w, F.when(F.col(f"views_{w}") > 0, F.col(f"views_{w}").cast("double"))),
+            (TOP_CTR, w, ctr(f"clicks_{w}", f"impressions_{w}")),
+        )
     ]
-    columns = ["model", "window_days", "advertiser_id", "product_id", F.col("reco_date").alias("date")]
-    stacked = [ranked.withColumn("model", F.lit(model)).select(*columns) for model, ranked in lists]
+    scores = sums.select("advertiser_id", "product_id", "reco_date", "caught", F.inline(F.array(*entries))).where("score is not null")
+    lists = top_k(scores, ["advertiser_id", "reco_date", "model", "window_days"], "score", k)
     none = F.lit(0).cast("long")
     scored = (
-        stacked[0].unionByName(stacked[1])
+        lists.withColumnRenamed("reco_date", "date")
         .join(clicks.select("date").distinct(), "date", "left_semi")
-        .join(clicks, PRODUCT_DAY, "left")
-        .select("model", "window_days", F.lit(1).alias("listed"), F.col("clicks").isNotNull().cast("int").alias("hits"),
-                F.coalesce("clicks", none).alias("caught"), none.alias("clicks"))
+        .select("model", "window_days", F.lit(1).cast("long").alias("listed"), (F.col("caught") > 0).cast("long").alias("hits"),
+                "caught", none.alias("clicks"))
     )
     total = clicks.agg(F.coalesce(F.sum("clicks"), none).alias("clicks"))
     every = total.select(F.explode(F.array(*map(F.lit, MODELS))).alias("model"), "clicks").select(
-        "model", lengths.alias("window_days"), F.lit(0).alias("listed"), F.lit(0).alias("hits"), none.alias("caught"), "clicks"
+        "model", F.explode(F.array(*map(F.lit, windows))).alias("window_days"), none.alias("listed"), none.alias("hits"),
+        none.alias("caught"), "clicks"
     )
     sums = scored.unionByName(every).groupBy("model", "window_days").agg(
         *[F.sum(c).alias(c) for c in ("listed", "hits", "caught", "clicks")]

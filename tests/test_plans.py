@@ -5,7 +5,7 @@ import io
 
 from comparing import data_dir
 from shelfrank.operators.history import current_history
-from shelfrank.plans import backfill, params, ranking
+from shelfrank.plans import backfill, evaluation, params, ranking
 from shelfrank.sources.tables import Inputs
 
 
@@ -63,3 +63,16 @@ def test_history_filters_reach_the_scan(spark):
     plan = plan_of(current_history(h).where("model = 'top_ctr' AND date = DATE'2026-04-28'"))
     assert "EqualTo(model,top_ctr)" in plan and "EqualTo(date,2026-04-28)" in plan
     assert plan.count("- Exchange") == 1
+
+
+def test_spread_rows_keep_their_number_of_tasks(spark):
+    i = Inputs(spark, data_dir())
+    args = i.advertiser_ids(), i.product_views(), i.ads_views()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for df, dealt, times in (
+        (evaluation.window_backtest(*args, params.BACKTEST_START, params.LOG_SPAN_END), 1, 4),
+    ):
+        exchanges = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange range" in line]
+        assert len(exchanges) == dealt
+        # adaptive execution merges partitions unless their number was asked for
+        assert all(f", {partitions * times}), REPARTITION_BY_NUM" in line for line in exchanges)
