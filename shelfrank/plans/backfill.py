@@ -23,7 +23,9 @@ from shelfrank.functions.dates import day_range, first_run_after, parse_day
 from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, ctr, is_click, is_impression
 from shelfrank.operators.active import active_side, keep_active
 from shelfrank.operators.history import current_history
-from shelfrank.operators.scoring import countable, ctr_scores, daily_window_filter, spread_to_reco_dates
+from shelfrank.operators.scoring import (
+    countable, ctr_scores, daily_window_filter, dealt_by_product, spread_to_reco_dates,
+)
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
 from shelfrank.plans.ranking import ACTIVE_IDS_SQL
@@ -154,9 +156,8 @@ def rolling_views(
 ) -> DataFrame:
     """Views per (advertiser_id, product_id, reco_date) for every reco_date in [start, end]."""
     daily = _daily(product_views, [F.count(F.lit(1)).alias("views")], active, start, end, days, as_known)
-    daily = daily.repartition("advertiser_id", "product_id")  # before each row becomes up to ``days`` rows
     first: Column | None = F.col("first_run") if as_known else None
-    spread = _limit_dates(spread_to_reco_dates(daily, start, end, days, first), dates)
+    spread = _limit_dates(spread_to_reco_dates(dealt_by_product(daily), start, end, days, first), dates)
     return spread.groupBy("advertiser_id", "product_id", "reco_date").agg(F.sum("views").alias("views"))
 
 
@@ -167,9 +168,8 @@ def rolling_ad_counts(
     counts = [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")]
     daily = _daily(ads_views.where(is_impression() | is_click()), counts, active, start, end, days, as_known)
     if by is None:
-        daily = daily.repartition("advertiser_id", "product_id")  # before each row becomes up to ``days`` rows
-    first: Column | None = F.col("first_run") if as_known else None
-    spread = _limit_dates(spread_to_reco_dates(daily, start, end, days, first), dates)
+        first: Column | None = F.col("first_run") if as_known else None
+    spread = _limit_dates(spread_to_reco_dates(dealt_by_product(daily), start, end, days, first), dates)
     group = (by or ["advertiser_id", "product_id"]) + ["reco_date"]
     return spread.groupBy(*group).agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
 
@@ -242,7 +242,7 @@ def _as_known_and_final(daily: DataFrame, counts: list[str], start, end, days: i
 
     Version ``early`` has the rows that had arrived when the date's run started, ``final`` all of them.
     """
-    spread = spread_to_reco_dates(daily.repartition("advertiser_id", "product_id"), start, end, days)
+    spread = spread_to_reco_dates(dealt_by_product(daily), start, end, days)
     known = F.col("reco_date") >= F.col("first_run")
     early = [F.sum(F.when(known, F.col(c)).otherwise(0)).alias(f"_{c}") for c in counts]
     sums = spread.groupBy("advertiser_id", "product_id", "reco_date").agg(*[F.sum(c).alias(c) for c in counts], *early)

@@ -70,6 +70,8 @@ def test_spread_rows_keep_their_number_of_tasks(spark):
     args = i.advertiser_ids(), i.product_views(), i.ads_views()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for df, dealt, times in (
+        (backfill.range_rankings(*args, params.RANGE_START, params.RANGE_END), 2, 1),
+        (backfill.changed_by_late_rows(*args, params.RANGE_START, params.RANGE_END), 2, 1),
         (evaluation.window_backtest(*args, params.BACKTEST_START, params.LOG_SPAN_END), 1, 4),
     ):
         exchanges = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange range" in line]
