@@ -3,8 +3,8 @@
 For every active advertiser's product and day D with any activity in D-7..D-1, the
 features are that window's views, impressions and clicks (log-scaled), and the label
 is whether the product got any exact-type click on D.  Features come from the same
-count-then-spread plan as the range rankings (no per-day jobs); the label rows are
-stacked with the feature rows and combined by one aggregation.  A logistic regression
+count-then-spread plan as the range rankings (no per-day jobs); each day's clicks are
+also spread to their own day, so one aggregation gives features and label.  A logistic regression
 from Spark ML is trained on one span of days and evaluated on a later one, and the
 learned ranking orders each advertiser's products by predicted click probability.
 
@@ -25,15 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import parse_day
-from shelfrank.functions.events import is_click
 from shelfrank.operators.active import active_side, keep_active
-from shelfrank.operators.scoring import countable
+from shelfrank.operators.scoring import ad_counts, dealt_by_product, spread_to_reco_dates, view_counts
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
 from shelfrank.plans.audit import hit_rate_by_day, list_hit_rate
-from shelfrank.plans.backfill import range_rankings, rolling_ad_counts, rolling_views
+from shelfrank.plans.backfill import range_rankings
 from shelfrank.sources.tables import Inputs
 
+PRODUCT_DAY = ["advertiser_id", "product_id", "date"]
 FEATURES = ["log_views", "log_impressions", "log_clicks", "any_click"]
 LEARNED_MODEL = "learned_clicks"
 
@@ -49,32 +49,20 @@ def examples(advertiser_ids: DataFrame, product_views: DataFrame, ads_views: Dat
     """One row per (advertiser_id, product_id, date) with window activity, its
     features and (optionally) the label ``clicked``."""
     active = active_side(advertiser_ids)
-    v = rolling_views(product_views, active, start, end, days).select(
-        "advertiser_id", "product_id", "reco_date", "views",
-        F.lit(0).cast("long").alias("impressions"), F.lit(0).cast("long").alias("clicks"),
-        F.lit(0).alias("label"),
-    )
-    a = rolling_ad_counts(ads_views, active, start, end, days).select(
-        "advertiser_id", "product_id", "reco_date", F.lit(0).cast("long").alias("views"),
-        "impressions", "clicks", F.lit(0).alias("label"),
-    )
-    parts = v.unionByName(a)
-    if with_labels:
-        s, e = parse_day(start), parse_day(end)
-        clicked = (
-            keep_active(countable(ads_views).where(is_click() & F.col("date").between(F.lit(s), F.lit(e))), active)
-            .select("advertiser_id", "product_id", F.col("date").alias("reco_date"))
-            .distinct()
-            .select("*", *[F.lit(0).cast("long").alias(c) for c in ("views", "impressions", "clicks")],
-                    F.lit(1).alias("label"))
-        )
-        parts = parts.unionByName(clicked)
-    combined = parts.groupBy("advertiser_id", "product_id", "reco_date").agg(
-        F.sum("views").alias("views"), F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"), F.max("label").alias("clicked"),
+    first, last = parse_day(start), parse_day(end)
+    span = F.col("date").between(F.lit(first - _dt.timedelta(days=days)), F.lit(last))
+    views = keep_active(view_counts(product_views.where(span), PRODUCT_DAY), active)
+    ads = keep_active(ad_counts(ads_views.where(span), PRODUCT_DAY), active).where("impressions + clicks > 0")
+    daily = dealt_by_product(views.unionByName(ads, allowMissingColumns=True))
+    clicked = F.coalesce("clicks", F.lit(0)) > 0
+    spread = spread_to_reco_dates(daily, first, last, days, own_day=clicked if with_labels else None)
+    before = F.col("date") < F.col("reco_date")
+    combined = spread.groupBy("advertiser_id", "product_id", "reco_date").agg(
+        *[F.coalesce(F.sum(F.when(before, F.col(c))), F.lit(0)).alias(c) for c in ("views", "impressions", "clicks")],
+        F.max((~before).cast("int")).alias("clicked"),
     )
     if with_labels:  # a day without any log row tells nothing about clicks; at most one row per day is broadcast
-        logged = ads_views.where(F.col("date").between(F.lit(s), F.lit(e))).select(F.col("date").alias("reco_date"))
+        logged = ads_views.where(F.col("date").between(F.lit(first), F.lit(last))).select(F.col("date").alias("reco_date"))
         combined = combined.join(F.broadcast(logged.distinct()), "reco_date", "left_semi")
     return combined.where(F.col("views") + F.col("impressions") + F.col("clicks") > 0).select(
         "advertiser_id", "product_id", F.col("reco_date").alias("date"), "views", "impressions", "clicks",

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from comparing import data_dir
+from shelfrank.models import clicks
 from shelfrank.operators.history import current_history
 from shelfrank.plans import backfill, evaluation, params, ranking
 from shelfrank.sources.tables import Inputs
@@ -73,6 +74,7 @@ def test_spread_rows_keep_their_number_of_tasks(spark):
         (backfill.range_rankings(*args, params.RANGE_START, params.RANGE_END), 2, 1),
         (backfill.changed_by_late_rows(*args, params.RANGE_START, params.RANGE_END), 2, 1),
         (evaluation.window_backtest(*args, params.BACKTEST_START, params.LOG_SPAN_END), 1, 4),
+        (clicks.examples(*args, clicks.TRAIN_START, clicks.TEST_END), 1, 1),
     ):
         exchanges = [line for line in df._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange range" in line]
         assert len(exchanges) == dealt
