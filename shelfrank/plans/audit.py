@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import day_range, parse_day
 from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, is_click
-from shelfrank.operators.history import current_history
+from shelfrank.operators.history import LIST_KEY, current_history
 from shelfrank.plans import params
 from shelfrank.plans.serving import CURRENT_HISTORY_SQL
 from shelfrank.sinks import store
@@ -224,9 +224,11 @@ def churn(history: DataFrame) -> DataFrame:
 
     Each listed product is emitted twice: as on-list for its date and as
     on-previous-list for the next date; one aggregation per product and one per list
-    then give the counts.
+    then give the counts.  The number of tasks is fixed, as adaptive execution would merge
+    them by the size of the stored rows, which compress well, and not by the memory they take.
     """
-    cur = current_history(history).select("model", "advertiser_id", "date", "product_reco").distinct()
+    partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cur = current_history(history.repartition(partitions, *LIST_KEY)).select(*LIST_KEY, "product_reco").distinct()
     today = cur.select("*", F.lit(1).alias("now"), F.lit(0).alias("before"))
     shifted = cur.select(
         "model", "advertiser_id", F.date_add("date", 1).alias("date"), "product_reco",

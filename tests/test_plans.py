@@ -6,7 +6,7 @@ import io
 from comparing import data_dir
 from shelfrank.models import clicks
 from shelfrank.operators.history import current_history
-from shelfrank.plans import backfill, evaluation, params, ranking
+from shelfrank.plans import audit, backfill, evaluation, params, ranking
 from shelfrank.sources.tables import Inputs
 
 
@@ -80,3 +80,10 @@ def test_spread_rows_keep_their_number_of_tasks(spark):
         assert len(exchanges) == dealt
         # adaptive execution merges partitions unless their number was asked for
         assert all(f", {partitions * times}), REPARTITION_BY_NUM" in line for line in exchanges)
+
+
+def test_churn_keeps_its_number_of_tasks(spark):
+    plan = audit.churn(Inputs(spark, data_dir()).reco_history())._jdf.queryExecution().executedPlan().toString()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    moved = [line for line in plan.split("\n") if "REPARTITION_BY_NUM" in line]
+    assert moved and all(f", {partitions})" in line for line in moved)
