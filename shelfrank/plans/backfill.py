@@ -168,8 +168,9 @@ def rolling_ad_counts(
     counts = [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")]
     daily = _daily(ads_views.where(is_impression() | is_click()), counts, active, start, end, days, as_known)
     if by is None:
-        first: Column | None = F.col("first_run") if as_known else None
-    spread = _limit_dates(spread_to_reco_dates(dealt_by_product(daily), start, end, days, first), dates)
+        daily = dealt_by_product(daily)
+    first: Column | None = F.col("first_run") if as_known else None
+    spread = _limit_dates(spread_to_reco_dates(daily, start, end, days, first), dates)
     group = (by or ["advertiser_id", "product_id"]) + ["reco_date"]
     return spread.groupBy(*group).agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
 
