@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank import schemas
+from shelfrank.operators.copies import count_copies
 from shelfrank.operators.indexing import dense_index
 from shelfrank.sources import synthetic
 from shelfrank.sinks.workspace import run_folder
@@ -89,7 +90,7 @@ def sample_rows(log: DataFrame, fraction: float, seed: int) -> DataFrame:
     Equal rows are counted, not sorted, to number them.
     """
     columns = log.columns
-    copies = log.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = count_copies(log, "_copies")
     draw = lambda n: synthetic.uniform(seed, "sample", *columns, n) < F.lit(fraction)
     kept = F.filter(F.sequence(F.lit(1).cast("long"), "_copies"), draw)
     return copies.withColumn("_copy", F.explode(kept)).select(*columns)
