@@ -25,6 +25,7 @@ from shelfrank.functions.events import (
     is_impression,
 )
 from shelfrank.operators.active import active_ids, active_side, drop_active, keep_active
+from shelfrank.operators.copies import count_copies
 from shelfrank.operators.scoring import in_window
 from shelfrank.plans import params
 from shelfrank.plans.audit import catalog_pairs
@@ -363,7 +364,7 @@ def quality_report(logs: DataFrame, catalogs: DataFrame, span_start, span_end) -
 
 
 def duplicates(logs: DataFrame) -> DataFrame:
-    copies = logs.groupBy(*schemas.LOG_ROWS.fieldNames()).agg(F.count(F.lit(1)).alias("n"))
+    copies = count_copies(logs.select(*schemas.LOG_ROWS.fieldNames()), "n")
     return (
         copies.groupBy("log", "date")
         .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -6,7 +6,7 @@ import pytest
 
 from comparing import data_dir
 from shelfrank.operators.copies import count_copies
-from shelfrank.plans import explore
+from shelfrank.plans import explore, quality
 
 
 def test_copies_are_counted_with_nulls_equal(spark):
@@ -16,7 +16,7 @@ def test_copies_are_counted_with_nulls_equal(spark):
     assert {tuple(r) for r in count_copies(log, "n").collect()} == {(*r, rows.count(r)) for r in rows}
 
 
-@pytest.mark.parametrize("query", [explore.sample_ads_views_query])
+@pytest.mark.parametrize("query", [explore.sample_ads_views_query, quality.duplicate_delivery_report_query])
 def test_scans_hold_no_counts_of_whole_rows(spark, query):
     steps = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString().split("\n")
     first_count = max(n for n, step in enumerate(steps) if "HashAggregate" in step and "received_at" in step)
