@@ -5,7 +5,8 @@ counts per (advertiser, product, day), each day's counts are spread to the (at m
 seven) recommendation dates whose window covers it, summed per recommendation date,
 and ranked per (advertiser, date) with the same top-k as the daily run.  The spread
 multiplies aggregated rows, not events, and the whole range costs two shuffles per
-model instead of one daily job per date.
+model instead of one daily job per date.  For rankings the second shuffle brings together
+all that a list is made from, so summing and ranking happen in the same task.
 
 Point-in-time ("as known at run time") rankings add one more grouping key, the first
 run that started after the row arrived, and spread each row only to runs from that
@@ -24,7 +25,7 @@ from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, ctr, is_cli
 from shelfrank.operators.active import active_side, keep_active
 from shelfrank.operators.history import current_history
 from shelfrank.operators.scoring import (
-    countable, ctr_scores, daily_window_filter, dealt_by_product, spread_to_reco_dates,
+    countable, ctr_scores, daily_window_filter, dealt_by_list, dealt_by_product, spread_to_reco_dates,
 )
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
@@ -136,6 +137,9 @@ def reco_dates_sql(start, end) -> str:
 
 # ------------------------------------------------------------------ frames
 
+# What a list is ranked by; a date lies in one period, so the period divides no list.
+LIST = ["advertiser_id", "period", "reco_date"]
+
 
 def _daily(log: DataFrame, counts: list[Column], active: DataFrame, start, end, days: int, as_known: bool) -> DataFrame:
     """``counts`` per active advertiser, product and day (and first run that knows of the row)."""
@@ -147,32 +151,54 @@ def _daily(log: DataFrame, counts: list[Column], active: DataFrame, start, end,
     return keep_active(rows.groupBy(*keys).agg(*counts), active)
 
 
+def _spread_by_list(daily: DataFrame, start, end, days: int, first: Column | None = None) -> DataFrame:
+    """``daily`` spread to recommendation dates, all rows of a list in one task (see :func:`dealt_by_list`)."""
+    period = F.col("period")
+    return spread_to_reco_dates(
+        dealt_by_list(daily, start, end, days), start, end, days,
+        first_col=period if first is None else F.greatest(period, first), last_col=F.date_add(period, days - 1),
+    )
+
+
 def _limit_dates(spread: DataFrame, dates: list[_dt.date] | None) -> DataFrame:
     return spread if dates is None else spread.where(F.col("reco_date").isin(dates))
 
 
 def rolling_views(
-    product_views: DataFrame, active: DataFrame, start, end, days: int = 7, as_known: bool = False, dates=None
+    product_views: DataFrame, active: DataFrame, start, end, days: int = 7, as_known: bool = False, dates=None,
+    to_rank: bool = False,
 ) -> DataFrame:
-    """Views per (advertiser_id, product_id, reco_date) for every reco_date in [start, end]."""
+    """Views per (advertiser_id, product_id, reco_date) for every reco_date in [start, end].
+
+    With ``to_rank`` all counts of a list are in one task, and ``period`` has to be among the columns it is ranked by.
+    """
     daily = _daily(product_views, [F.count(F.lit(1)).alias("views")], active, start, end, days, as_known)
     first: Column | None = F.col("first_run") if as_known else None
-    spread = _limit_dates(spread_to_reco_dates(dealt_by_product(daily), start, end, days, first), dates)
-    return spread.groupBy("advertiser_id", "product_id", "reco_date").agg(F.sum("views").alias("views"))
+    if to_rank:
+        spread = _spread_by_list(daily, start, end, days, first)
+    else:
+        spread = spread_to_reco_dates(dealt_by_product(daily), start, end, days, first)
+    group = ["product_id", *(LIST if to_rank else ["advertiser_id", "reco_date"])]
+    return _limit_dates(spread, dates).groupBy(*group).agg(F.sum("views").alias("views"))
 
 
 def rolling_ad_counts(
-    ads_views: DataFrame, active: DataFrame, start, end, days: int = 7, as_known: bool = False, dates=None, by=None
+    ads_views: DataFrame, active: DataFrame, start, end, days: int = 7, as_known: bool = False, dates=None, by=None,
+    to_rank: bool = False,
 ) -> DataFrame:
-    """Exact-type impressions and clicks per key and reco_date over each date's window."""
+    """Exact-type impressions and clicks per key and reco_date over each date's window.
+
+    ``to_rank`` is as for :func:`rolling_views`.
+    """
     counts = [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")]
     daily = _daily(ads_views.where(is_impression() | is_click()), counts, active, start, end, days, as_known)
-    if by is None:
-        daily = dealt_by_product(daily)
     first: Column | None = F.col("first_run") if as_known else None
-    spread = _limit_dates(spread_to_reco_dates(daily, start, end, days, first), dates)
-    group = (by or ["advertiser_id", "product_id"]) + ["reco_date"]
-    return spread.groupBy(*group).agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    if to_rank:
+        spread = _spread_by_list(daily, start, end, days, first)
+    else:
+        spread = spread_to_reco_dates(dealt_by_product(daily) if by is None else daily, start, end, days, first)
+    group = ["product_id", *LIST] if to_rank else (by or ["advertiser_id", "product_id"]) + ["reco_date"]
+    return _limit_dates(spread, dates).groupBy(*group).agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
 
 
 def range_rankings(
@@ -195,13 +221,12 @@ def range_rankings(
     active = active_side(advertiser_ids)
     pdates = None if dates_by_model is None else dates_by_model.get(TOP_PRODUCT, [])
     cdates = None if dates_by_model is None else dates_by_model.get(TOP_CTR, [])
-    views = rolling_views(product_views, active, start, end, days, as_known, pdates)
-    scores = ctr_scores(rolling_ad_counts(ads_views, active, start, end, days, as_known, cdates))
-    group = ["advertiser_id", "reco_date"]
+    views = rolling_views(product_views, active, start, end, days, as_known, pdates, to_rank=True)
+    scores = ctr_scores(rolling_ad_counts(ads_views, active, start, end, days, as_known, cdates, to_rank=True))
     out = []
     for model, ranked in (
-        (TOP_PRODUCT, top_k(views, group, "views", k)),
-        (TOP_CTR, top_k(scores, group, "ctr", k)),
+        (TOP_PRODUCT, top_k(views, LIST, "views", k)),
+        (TOP_CTR, top_k(scores, LIST, "ctr", k)),
     ):
         out.append(
             ranked.select(
@@ -239,20 +264,20 @@ def _side_by_side(left: DataFrame, right: DataFrame, key: list[str], value: str,
 
 
 def _as_known_and_final(daily: DataFrame, counts: list[str], start, end, days: int) -> DataFrame:
-    """Sums of ``counts`` per advertiser, product, ``reco_date`` and ``version`` from counts by first run.
+    """Sums of ``counts`` per product, list and ``version`` from counts by first run.
 
     Version ``early`` has the rows that had arrived when the date's run started, ``final`` all of them.
     """
-    spread = spread_to_reco_dates(dealt_by_product(daily), start, end, days)
+    spread = _spread_by_list(daily, start, end, days)
     known = F.col("reco_date") >= F.col("first_run")
     early = [F.sum(F.when(known, F.col(c)).otherwise(0)).alias(f"_{c}") for c in counts]
-    sums = spread.groupBy("advertiser_id", "product_id", "reco_date").agg(*[F.sum(c).alias(c) for c in counts], *early)
+    sums = spread.groupBy("product_id", *LIST).agg(*[F.sum(c).alias(c) for c in counts], *early)
 
     def version(name: str, prefix: str) -> Column:
         return F.struct(F.lit(name).alias("version"), *[F.col(prefix + c).alias(c) for c in counts])
 
     both = F.explode(F.array(version("early", "_"), version("final", ""))).alias("_version")
-    return sums.select("advertiser_id", "product_id", "reco_date", both).select("*", "_version.*").drop("_version")
+    return sums.select("product_id", *LIST, both).select("*", "_version.*").drop("_version")
 
 
 def changed_by_late_rows(
@@ -260,7 +285,8 @@ def changed_by_late_rows(
 ) -> DataFrame:
     """Lists of [start, end] that differ between the run's own time and now: lengths and the first rank that differs.
 
-    Each log is scanned and counted once; both versions of a list are ranked from the same counts.
+    Each log is scanned and counted once; both versions of a list are ranked from the same counts, and compared
+    in the task that ranked them.
     """
     active = active_side(advertiser_ids)
     views = _daily(product_views, [F.count(F.lit(1)).alias("views")], active, start, end, days, as_known=True)
@@ -269,14 +295,8 @@ def changed_by_late_rows(
         [F.count_if(is_impression()).alias("impressions"), F.count_if(is_click()).alias("clicks")],
         active, start, end, days, as_known=True,
     )
-    group = ["advertiser_id", "reco_date", "version"]
     viewed = _as_known_and_final(views, ["views"], start, end, days).where("views > 0")
     scored = ctr_scores(_as_known_and_final(ads, ["impressions", "clicks"], start, end, days))
-    columns = ["model", "advertiser_id", F.col("reco_date").alias("date"), "version", "rank", "product_id"]
-    lists = [
-        ranked.withColumn("model", F.lit(model)).select(*columns)
-        for model, ranked in ((TOP_PRODUCT, top_k(viewed, group, "views", k)), (TOP_CTR, top_k(scored, group, "ctr", k)))
-    ]
 
     def products(version: str) -> Column:  # k at most, and ranks have no gaps, so a place in the array is a rank
         listed = F.when(F.col("version") == version, F.struct("rank", "product_id"))
@@ -284,14 +304,19 @@ def changed_by_late_rows(
 
     differs = lambda rank: ~F.try_element_at("early", rank).eqNullSafe(F.try_element_at("final", rank))
     ranks = F.sequence(F.lit(1), F.greatest(F.size("early"), F.size("final")))
-    return (
-        lists[0].unionByName(lists[1])
-        .groupBy("model", "advertiser_id", "date")
-        .agg(products("early"), products("final"))
-        .select("model", "advertiser_id", "date", F.size("early").alias("early_len"), F.size("final").alias("final_len"),
-                F.array_min(F.filter(ranks, differs)).alias("first_diff_rank"))
-        .where("first_diff_rank is not null")
-    )
+
+    def changed(model: str, scores: DataFrame, score: str) -> DataFrame:
+        return (
+            top_k(scores, [*LIST, "version"], score, k)
+            .groupBy(*LIST)
+            .agg(products("early"), products("final"))
+            .select(F.lit(model).alias("model"), "advertiser_id", F.col("reco_date").alias("date"),
+                    F.size("early").alias("early_len"), F.size("final").alias("final_len"),
+                    F.array_min(F.filter(ranks, differs)).alias("first_diff_rank"))
+            .where("first_diff_rank is not null")
+        )
+
+    return changed(TOP_PRODUCT, viewed, "views").unionByName(changed(TOP_CTR, scored, "ctr"))
 
 
 def compare_with_store(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

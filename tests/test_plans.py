@@ -82,6 +82,15 @@ def test_spread_rows_keep_their_number_of_tasks(spark):
         assert all(f", {partitions * times}), REPARTITION_BY_NUM" in line for line in exchanges)
 
 
+def test_lists_are_ranked_where_their_counts_are_summed(spark):
+    i = Inputs(spark, data_dir())
+    args = i.advertiser_ids(), i.product_views(), i.ads_views(), params.RANGE_START, params.RANGE_END
+    for df in (backfill.range_rankings(*args), backfill.range_rankings(*args, as_known=True), backfill.changed_by_late_rows(*args)):
+        plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+        moved = [line for line in plan if "Exchange hashpartitioning" in line]
+        assert moved and all("product_id#" in line for line in moved)  # daily counts, no lists
+
+
 def test_churn_keeps_its_number_of_tasks(spark):
     plan = audit.churn(Inputs(spark, data_dir()).reco_history())._jdf.queryExecution().executedPlan().toString()
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
