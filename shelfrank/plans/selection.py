@@ -56,14 +56,16 @@ WHERE (model = 'top_ctr') = by_ctr
 def caught_clicks(lists: DataFrame, ads_views: DataFrame) -> DataFrame:
     """``caught_top_product`` and ``caught_top_ctr`` per advertiser: clicks on listed products on the lists' dates.
 
-    Clicks are counted per product and day before they meet the lists, so no click is moved alone.
+    Clicks are counted per product and day before they meet the lists, so no click is moved alone.  The lists
+    are dealt out to a fixed number of tasks, as adaptive execution would have few tasks sort them for the join.
     """
     clicks = (
         countable(ads_views.where(is_click()))
         .groupBy("advertiser_id", F.col("product_id").alias("product_reco"), "date")
         .agg(F.count(F.lit(1)).alias("clicks"))
     )
-    caught = lists.join(clicks, ["advertiser_id", "product_reco", "date"])
+    key = ["advertiser_id", "product_reco", "date"]
+    caught = lists.repartition(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key).join(clicks, key)
     of = lambda model: F.sum(F.when(F.col("model") == model, F.col("clicks")).otherwise(0)).alias(f"caught_{model}")
     return caught.groupBy("advertiser_id").agg(of(TOP_PRODUCT), of(TOP_CTR))
 

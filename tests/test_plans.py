@@ -6,7 +6,7 @@ import io
 from comparing import data_dir
 from shelfrank.models import clicks
 from shelfrank.operators.history import current_history
-from shelfrank.plans import audit, backfill, evaluation, params, ranking
+from shelfrank.plans import audit, backfill, evaluation, params, ranking, selection
 from shelfrank.sources.tables import Inputs
 
 
@@ -96,3 +96,12 @@ def test_churn_keeps_its_number_of_tasks(spark):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     moved = [line for line in plan.split("\n") if "REPARTITION_BY_NUM" in line]
     assert moved and all(f", {partitions})" in line for line in moved)
+
+
+def test_lists_meet_clicks_in_a_fixed_number_of_tasks(spark):
+    i = Inputs(spark, data_dir())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    lists = i.reco_history().select("model", "advertiser_id", "date", "product_reco")
+    for df in (selection.caught_clicks(lists, i.ads_views()),):
+        plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+        assert any("product_reco#" in line and f", {partitions}), REPARTITION_BY_NUM" in line for line in plan)
