@@ -336,9 +336,12 @@ def list_hit_rate(lists: DataFrame, ads_views: DataFrame, start=None, end=None)
     Clicks are reduced to distinct (advertiser, product, day) keys and restricted to the
     dates the lists cover before the join, so the range reaches the Parquet scan; when
     ``start``/``end`` are not given they are read from the lists first (two scalars).
-    Both join sides are unique on the key.
+    Both join sides are unique on the key.  The lists are dealt out by it once, to a fixed number of tasks, as
+    adaptive execution would have few tasks sort them for the join.
     """
-    lists = lists.select("model", "advertiser_id", "date", "product_reco").distinct()
+    key = ["advertiser_id", "product_reco", "date"]
+    partitions = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = lists.select("model", *key).repartition(partitions, *key).distinct()
     if start is None or end is None:
         start, end = lists.agg(F.min("date"), F.max("date")).first()
     else:
@@ -350,7 +353,7 @@ def list_hit_rate(lists: DataFrame, ads_views: DataFrame, start=None, end=None)
         .distinct()
     )
     return (
-        lists.join(clicks, ["advertiser_id", "product_reco", "date"], "left")
+        lists.join(clicks, key, "left")
         .groupBy("model", "advertiser_id", "date")
         .agg(F.count(F.lit(1)).alias("listed"), F.count("hit").alias("hits"))
         .withColumn("precision", F.col("hits") / F.col("listed"))

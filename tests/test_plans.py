@@ -102,6 +102,7 @@ def test_lists_meet_clicks_in_a_fixed_number_of_tasks(spark):
     i = Inputs(spark, data_dir())
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     lists = i.reco_history().select("model", "advertiser_id", "date", "product_reco")
-    for df in (selection.caught_clicks(lists, i.ads_views()),):
+    for df in (selection.caught_clicks(lists, i.ads_views()),
+               audit.list_hit_rate(lists, i.ads_views(), params.HISTORY_START, params.HISTORY_END)):
         plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
         assert any("product_reco#" in line and f", {partitions}), REPARTITION_BY_NUM" in line for line in plan)
