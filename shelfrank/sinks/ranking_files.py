@@ -75,10 +75,13 @@ def write_ranking_files(rankings: DataFrame, root: str, dates: Iterable[_dt.date
         finally:
             if out is not None:
                 out.close()
-        yield pd.DataFrame({"folder": written})
+        if written:  # there may be more tasks than files
+            yield pd.DataFrame({"folder": written})
 
+    # a fixed number, as adaptive execution would have few tasks sort many files each
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["model", "date", "advertiser_id", "product_id"]
-    files = rows.repartition("model", "date").sortWithinPartitions(*order).mapInPandas(write, "folder string")
+    files = rows.repartition(partitions, "model", "date").sortWithinPartitions(*order).mapInPandas(write, "folder string")
     new = [r.folder for r in files.collect()]  # one name per model and date
     turn, folders = versions.current(spark, root)
     replaced = {f.split("/", 1)[1] for f in new}

@@ -42,3 +42,15 @@ def test_odd_ids_come_back_and_a_rerun_replaces_its_files(spark):
     with open(paths[2], newline="") as file:
         assert list(csv.reader(file)) == [ranking_files.HEADER]
     assert [f.split("/", 1)[1] for f in versions.retired(spark, root)] == ["model=top_ctr/date=2026-05-01"]
+
+
+def test_more_tasks_than_files(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        root = run_folder(spark, "test")
+        rows = [("top_ctr", "a", d, "p", 1) for d in DAYS]
+        ranking_files.write_ranking_files(spark.createDataFrame(rows, RANKINGS), root, DAYS, ["top_ctr"])
+        assert sorted(r.file for r in ranking_files.read_ranking_files(spark, root).collect()) == [f"top_ctr_{d}.csv" for d in DAYS]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
