@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.dates import parse_day
 from shelfrank.operators.active import active_side, keep_active
-from shelfrank.operators.scoring import ad_counts, dealt_by_product, spread_to_reco_dates, view_counts
+from shelfrank.operators.scoring import ad_counts, dealt_by_day, dealt_by_product, spread_to_reco_dates, view_counts
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
 from shelfrank.plans.audit import hit_rate_by_day, list_hit_rate
@@ -51,8 +51,8 @@ def examples(advertiser_ids: DataFrame, product_views: DataFrame, ads_views: Dat
     active = active_side(advertiser_ids)
     first, last = parse_day(start), parse_day(end)
     span = F.col("date").between(F.lit(first - _dt.timedelta(days=days)), F.lit(last))
-    views = keep_active(view_counts(product_views.where(span), PRODUCT_DAY), active)
-    ads = keep_active(ad_counts(ads_views.where(span), PRODUCT_DAY), active).where("impressions + clicks > 0")
+    views = keep_active(view_counts(dealt_by_day(product_views.where(span)), PRODUCT_DAY), active)
+    ads = keep_active(ad_counts(dealt_by_day(ads_views.where(span)), PRODUCT_DAY), active).where("impressions + clicks > 0")
     daily = dealt_by_product(views.unionByName(ads, allowMissingColumns=True))
     clicked = F.coalesce("clicks", F.lit(0)) > 0
     spread = spread_to_reco_dates(daily, first, last, days, own_day=clicked if with_labels else None)

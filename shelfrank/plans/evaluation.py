@@ -15,7 +15,7 @@ from shelfrank.functions.dates import parse_day
 from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, ctr
 from shelfrank.operators.active import active_side, keep_active
 from shelfrank.operators.history import LIST_KEY, current_history
-from shelfrank.operators.scoring import ad_counts, dealt_by_product, spread_to_reco_dates, view_counts
+from shelfrank.operators.scoring import ad_counts, dealt_by_day, dealt_by_product, spread_to_reco_dates, view_counts
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
 from shelfrank.plans.backfill import ALL_ROWS, RANKINGS_FOR_RANGE_SQL
@@ -139,8 +139,8 @@ def window_backtest(
     first, last = parse_day(start), parse_day(end)
     active = active_side(advertiser_ids)
     span = F.col("date").between(F.lit(first - _dt.timedelta(days=max(windows))), F.lit(last))
-    views = keep_active(view_counts(product_views.where(span), PRODUCT_DAY), active)
-    ads = keep_active(ad_counts(ads_views.where(span), PRODUCT_DAY), active).where("impressions + clicks > 0").checkpoint()
+    views = keep_active(view_counts(dealt_by_day(product_views.where(span)), PRODUCT_DAY), active)
+    ads = keep_active(ad_counts(dealt_by_day(ads_views.where(span)), PRODUCT_DAY), active).where("impressions + clicks > 0").checkpoint()
     clicks = ads.where((F.col("clicks") > 0) & (F.col("date") >= F.lit(first))).select("date", "clicks")
     # a row here becomes one per date and then one per list
     daily = dealt_by_product(views.unionByName(ads, allowMissingColumns=True), times=4)
