@@ -25,7 +25,7 @@ from shelfrank.functions.events import MODELS, TOP_CTR, TOP_PRODUCT, ctr, is_cli
 from shelfrank.operators.active import active_side, keep_active
 from shelfrank.operators.history import current_history
 from shelfrank.operators.scoring import (
-    countable, ctr_scores, daily_window_filter, dealt_by_list, dealt_by_product, spread_to_reco_dates,
+    ctr_scores, daily_window_filter, dealt_by_day, dealt_by_list, dealt_by_product, spread_to_reco_dates,
 )
 from shelfrank.operators.topk import top_k
 from shelfrank.plans import params
@@ -143,7 +143,7 @@ LIST = ["advertiser_id", "period", "reco_date"]
 
 def _daily(log: DataFrame, counts: list[Column], active: DataFrame, start, end, days: int, as_known: bool) -> DataFrame:
     """``counts`` per active advertiser, product and day (and first run that knows of the row)."""
-    rows = countable(log).where(daily_window_filter(start, end, days))
+    rows = dealt_by_day(log.where(daily_window_filter(start, end, days)))
     keys = ["advertiser_id", "product_id", "date"]
     if as_known:
         rows = rows.withColumn("first_run", first_run_after(F.col("received_at")))

@@ -7,7 +7,7 @@ import pytest
 from comparing import data_dir
 from shelfrank.models import clicks
 from shelfrank.operators.copies import count_copies
-from shelfrank.plans import explore, quality
+from shelfrank.plans import backfill, explore, quality
 from shelfrank.sources.tables import Inputs
 
 
@@ -41,3 +41,8 @@ def counts_where_it_reads(frame):
 def test_scans_hold_no_counts_of_the_click_models_days(spark):
     i = Inputs(spark, data_dir("sf0.001"))
     assert not counts_where_it_reads(clicks.examples(i.advertiser_ids(), i.product_views(), i.ads_views(), "2026-04-01", "2026-04-09"))
+
+
+@pytest.mark.parametrize("query", [backfill.rankings_as_known_at_run_time_query, backfill.rolling_view_counts_query])
+def test_scans_hold_no_counts_of_range_rankings(spark, query):
+    assert not counts_where_it_reads(query(spark, data_dir("sf0.001")))
